@@ -159,7 +159,7 @@ def ip_rules(lines: DataFrame, on_error: str = "fail") -> Parsed:
     """
     parts = F.split(F.col("line"), r"\|", -1)
     lo, hi = _field(parts, 2), _field(parts, 3)
-    lo_num, hi_num = F.try_cast(lo, "bigint"), F.try_cast(hi, "bigint")
+    lo_num, hi_num = lo.try_cast("bigint"), hi.try_cast("bigint")
     reason = _reason(
         (F.size(parts) != len(IP_RULE_FIELDS), "field_count"),
         (~F.coalesce(lo.rlike(_DIGITS) & lo_num.isNotNull(), F.lit(False)), "bad_start_num"),
@@ -208,8 +208,8 @@ def person_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
     id_text, age_text = F.trim(_field(parts, 0)), F.trim(_field(parts, 2))
     reason = _reason(
         (F.size(parts) < 3, "too_few_fields"),
-        (~F.coalesce(id_text.rlike(_INTEGER) & F.try_cast(id_text, "bigint").isNotNull(), F.lit(False)), "bad_id"),
-        (~F.coalesce(age_text.rlike(_INTEGER) & F.try_cast(age_text, "int").isNotNull(), F.lit(False)), "bad_age"),
+        (~F.coalesce(id_text.rlike(_INTEGER) & id_text.try_cast("bigint").isNotNull(), F.lit(False)), "bad_id"),
+        (~F.coalesce(age_text.rlike(_INTEGER) & age_text.try_cast("int").isNotNull(), F.lit(False)), "bad_age"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
     parts = F.split(F.col("line"), ",", -1)
