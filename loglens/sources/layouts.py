@@ -21,7 +21,7 @@ from loglens.functions.urls import url_host
 ON_ERROR_CHOICES = ("drop", "fail")
 
 _INTEGER = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_BOUND = r"^[0-9]{1,18}$"
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,28 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+def _has_fields(line: Column, sep: str, n: int) -> Column:
+    """True when the line has at least ``n`` ``sep``-separated fields (empty fields count).
+
+    The text before the (n-1)-th separator is shorter than the line exactly
+    when that separator exists; no array is built.
+    """
+    if n <= 1:
+        return F.lit(True)
+    return F.octet_length(F.substring_index(line, sep, n - 1)) < F.octet_length(line)
+
+
+def _nth(line: Column, sep: str, i: int) -> Column:
+    """Zero-based field ``i`` by literal scanning; only meaningful when the line has more than i fields.
+
+    Checks and filters use this instead of splitting, because the optimizer
+    copies a filter's expressions next to every use, and a full split of a long
+    line per copy costs far more than scanning to the i-th separator.
+    """
+    head = F.substring_index(line, sep, i + 1)
+    return head if i == 0 else F.substring_index(head, sep, -1)
+
+
 def _reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, NULL when every check passes."""
     expr = None
@@ -68,8 +90,8 @@ def visit_urls(lines: DataFrame) -> DataFrame:
     The time field is not checked: counting jobs only need the URL.  Duplicate
     lines are kept, because each line is a visit.
     """
-    parts = F.split(F.col("line"), "\t", -1)
-    return lines.where(F.size(parts) >= 2).select(_field(parts, 1).alias("url"))
+    line = F.col("line")
+    return lines.where(_has_fields(line, "\t", 2)).select(_nth(line, "\t", 1).alias("url"))
 
 
 def visit_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
@@ -79,16 +101,16 @@ def visit_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
     14 digits and a non-empty URL; later fields are ignored.  ``host`` is NULL
     for URLs without a scheme or host.
     """
-    parts = F.split(F.col("line"), "\t", -1)
+    line = F.col("line")
     reason = _reason(
-        (F.size(parts) < 2, "too_few_fields"),
-        (~F.coalesce(_field(parts, 0).rlike(r"^[0-9]{14}$"), F.lit(False)), "bad_time"),
-        (_field(parts, 1) == "", "empty_url"),
+        (~_has_fields(line, "\t", 2), "too_few_fields"),
+        (~_nth(line, "\t", 0).rlike(r"^[0-9]{14}$"), "bad_time"),
+        (_nth(line, "\t", 1) == "", "empty_url"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
-    url = _field(F.split(F.col("line"), "\t", -1), 1)
+    url = _nth(line, "\t", 1)
     typed = rows.select(
-        _field(F.split(F.col("line"), "\t", -1), 0).cast("bigint").alias("ts14"),
+        _nth(line, "\t", 0).cast("bigint").alias("ts14"),
         url.alias("url"),
         url_host(url).alias("host"),
     )
@@ -109,10 +131,10 @@ def cell_events(lines: DataFrame, on_error: str = "drop") -> Parsed:
     base = lines.select(
         (F.col("file") if "file" in lines.columns else F.lit(None).cast("string")).alias("file"), "line"
     )
-    parts = F.split(F.col("line"), ",", -1)
+    line = F.col("line")
     reason = _reason(
-        (F.size(parts) < 4, "too_few_fields"),
-        (~is_ts14(_field(parts, 1)), "bad_time"),
+        (~_has_fields(line, ",", 4), "too_few_fields"),
+        (~is_ts14(_nth(line, ",", 1)), "bad_time"),
     )
     rows, rejects = _split(base, reason, on_error, ["file"])
     parts = F.split(F.col("line"), ",", -1)
@@ -135,7 +157,7 @@ def station_positions(lines: DataFrame) -> DataFrame:
     Duplicate listings are kept: a station listed twice joins twice.
     """
     parts = F.split(F.col("line"), ",", -1)
-    return lines.where(F.size(parts) >= 3).select(
+    return lines.where(_has_fields(F.col("line"), ",", 3)).select(
         _field(parts, 0).alias("station_id"),
         _field(parts, 1).alias("lon"),
         _field(parts, 2).alias("lat"),
@@ -157,14 +179,16 @@ def ip_rules(lines: DataFrame, on_error: str = "fail") -> Parsed:
     with ``start_num > end_num`` fails the job; overlaps between rules are
     checked by :func:`loglens.operators.range_join.validate_ranges`.
     """
-    parts = F.split(F.col("line"), r"\|", -1)
-    lo, hi = _field(parts, 2), _field(parts, 3)
-    lo_num, hi_num = lo.try_cast("bigint"), hi.try_cast("bigint")
+    line = F.col("line")
+    n_fields = len(IP_RULE_FIELDS)
+    lo, hi = _nth(line, "|", 2), _nth(line, "|", 3)
+    # Up to 18 digits always fits a BIGINT, so the cast after the test is safe.
+    lo_ok, hi_ok = lo.rlike(_BOUND), hi.rlike(_BOUND)
     reason = _reason(
-        (F.size(parts) != len(IP_RULE_FIELDS), "field_count"),
-        (~F.coalesce(lo.rlike(_DIGITS) & lo_num.isNotNull(), F.lit(False)), "bad_start_num"),
-        (~F.coalesce(hi.rlike(_DIGITS) & hi_num.isNotNull(), F.lit(False)), "bad_end_num"),
-        (lo_num > hi_num, "inverted_range"),
+        (~_has_fields(line, "|", n_fields) | _has_fields(line, "|", n_fields + 1), "field_count"),
+        (~F.coalesce(lo_ok, F.lit(False)), "bad_start_num"),
+        (~F.coalesce(hi_ok, F.lit(False)), "bad_end_num"),
+        (lo.cast("bigint") > hi.cast("bigint"), "inverted_range"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
     parts = F.split(F.col("line"), r"\|", -1)
@@ -185,10 +209,11 @@ def access_records(lines: DataFrame) -> DataFrame:
     included), absent fields are NULL.  A '|' inside a user agent shifts later
     fields; that is not repaired.
     """
-    parts = F.split(F.col("line"), r"\|", -1)
-    return lines.where(F.size(parts) >= 2).select(
-        _field(parts, 0).alias("stamp"),
-        _field(parts, 1).alias("ip"),
+    line = F.col("line")
+    parts = F.split(line, r"\|", 5)
+    return lines.where(_has_fields(line, "|", 2)).select(
+        _nth(line, "|", 0).alias("stamp"),
+        _nth(line, "|", 1).alias("ip"),
         _field(parts, 2).alias("host"),
         _field(parts, 3).alias("path"),
     )
@@ -204,18 +229,17 @@ def person_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
     and 2, without surrounding spaces, are decimal integers that fit their
     types.  The name is field 1 unchanged; later fields are ignored.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    id_text, age_text = F.trim(_field(parts, 0)), F.trim(_field(parts, 2))
+    line = F.col("line")
+    id_text, age_text = F.trim(_nth(line, ",", 0)), F.trim(_nth(line, ",", 2))
     reason = _reason(
-        (F.size(parts) < 3, "too_few_fields"),
+        (~_has_fields(line, ",", 3), "too_few_fields"),
         (~F.coalesce(id_text.rlike(_INTEGER) & id_text.try_cast("bigint").isNotNull(), F.lit(False)), "bad_id"),
         (~F.coalesce(age_text.rlike(_INTEGER) & age_text.try_cast("int").isNotNull(), F.lit(False)), "bad_age"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
-    parts = F.split(F.col("line"), ",", -1)
     typed = rows.select(
-        F.trim(_field(parts, 0)).cast("bigint").alias("id"),
-        _field(parts, 1).alias("name"),
-        F.trim(_field(parts, 2)).cast("int").alias("age"),
+        id_text.cast("bigint").alias("id"),
+        _nth(line, ",", 1).alias("name"),
+        age_text.cast("int").alias("age"),
     )
     return Parsed(typed, rejects)
