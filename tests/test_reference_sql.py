@@ -1,0 +1,70 @@
+"""Every job with a reference SQL file gives the same rows as DuckDB does.
+
+Runs on the smallest table folder and on the copy with odd rows (nulls,
+repeated rows and keys) when it is present.  Jobs that need an external
+database or a stream are covered by their own tests.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from loglens.plans import geoip, mobility, people, weblog, words
+from loglens.plans.reference_sql import reference_sql
+from tests.helpers import bag, duckdb_bag
+
+MODULES = (weblog, mobility, geoip, people, words)
+
+
+def _job(name):
+    for module in MODULES:
+        fn = getattr(module, f"run_{name}", None)
+        if fn is not None:
+            return fn
+    return None
+
+
+CASES = sorted(name for name in reference_sql() if _job(name) is not None)
+
+
+def _folders(root):
+    out = [os.path.join(root, "sf0.001")]
+    if os.path.isdir(os.path.join(root, "odd")):
+        out.append(os.path.join(root, "odd"))
+    return out
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_reference_sql(spark, data_root, name):
+    sql = reference_sql()[name]
+    for folder in _folders(data_root):
+        got = bag(_job(name)(spark, folder))
+        want = duckdb_bag(folder, sql)
+        assert got == want, f"{name} differs on {folder}: {len(got)} vs {len(want)} rows"
+
+
+@pytest.mark.parametrize(
+    "approx_job, exact_job, key, approx_col, exact_col",
+    [
+        (weblog.run_approx_distinct_urls_per_host, weblog.run_distinct_urls_per_host, "host", "approx_urls", "urls"),
+    ],
+)
+def test_estimates_within_five_percent(spark, data_root, approx_job, exact_job, key, approx_col, exact_col):
+    folder = os.path.join(data_root, "sf0.01")
+    approx = {r[key]: r[approx_col] for r in approx_job(spark, folder).collect()}
+    exact = {r[key]: r[exact_col] for r in exact_job(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_distinct_addresses_estimate(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "sf0.01")
+    approx = {r.province: r.approx_ips for r in geoip.run_approx_distinct_ips_per_province(spark, folder).collect()}
+    located = geoip.run_ip_range_lookup(spark, folder)
+    exact = {r.province: r.n for r in located.groupBy("province").agg(F.count_distinct("ip_num").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
