@@ -3,14 +3,16 @@
 from loglens.functions.ipv4 import ipv4_to_number
 from loglens.functions.text import split_words
 from loglens.functions.times import is_ts14, ts14_to_epoch_seconds, ts14_to_timestamp
-from loglens.functions.urls import URL_HOST_PATTERN, url_host
+from loglens.functions.urls import URL_HOST_PATTERN, has_host, url_host, url_host_text
 
 __all__ = [
     "URL_HOST_PATTERN",
+    "has_host",
     "ipv4_to_number",
     "is_ts14",
     "split_words",
     "ts14_to_epoch_seconds",
     "ts14_to_timestamp",
     "url_host",
+    "url_host_text",
 ]

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.urls import url_host
+from loglens.functions.urls import has_host, url_host, url_host_text
 from loglens.operators.aggregates import count_by
 from loglens.operators.joins import broadcast_if_small
 from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n
@@ -38,15 +38,17 @@ RANKED_SCHEMA = "url STRING, cnt BIGINT, rnk INT, host STRING"
 
 def _visit_hosts(lines: DataFrame) -> DataFrame:
     """``(url, host)`` per visit line, only lines whose URL has a host."""
-    visits = visit_urls(lines).withColumn("host", url_host("url"))
-    return visits.where(F.col("host").isNotNull())
+    return visit_urls(lines).where(has_host("url")).withColumn("host", url_host_text("url"))
 
 
 def url_visit_counts(lines: DataFrame) -> DataFrame:
-    """``(url, host, cnt)``: visits per distinct URL, for URLs with a host."""
-    counts = count_by(visit_urls(lines), "url")
-    with_host = counts.select("url", url_host("url").alias("host"), "cnt")
-    return with_host.where(F.col("host").isNotNull())
+    """``(url, host, cnt)``: visits per distinct URL, for URLs with a host.
+
+    Lines without a host are dropped before the shuffle; the host value itself
+    is extracted once per distinct URL, after the aggregate.
+    """
+    counts = count_by(visit_urls(lines).where(has_host("url")), "url")
+    return counts.select("url", url_host_text("url").alias("host"), "cnt")
 
 
 def top_urls_per_host(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -71,9 +73,16 @@ def host_allow_list(lines: DataFrame, hosts: Iterable[str] | DataFrame) -> DataF
     """``(url, host, cnt)`` for URLs whose host is on the allow-list.
 
     The filter runs on every visit before the aggregation, so only listed
-    hosts' URLs are shuffled.
+    hosts' URLs are shuffled.  A list is tested against the extracted host
+    text directly (an empty host is never listed), so the pattern runs once
+    per visit.
     """
-    visits = keep_hosts(_visit_hosts(lines), hosts)
+    if isinstance(hosts, DataFrame):
+        visits = keep_hosts(_visit_hosts(lines), hosts)
+    else:
+        listed = [h for h in hosts if h]
+        host = url_host_text("url")
+        visits = visit_urls(lines).where(host.isin(listed)).withColumn("host", host)
     return count_by(visits, ["url", "host"]).select("url", "host", "cnt")
 
 
