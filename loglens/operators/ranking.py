@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -54,6 +56,7 @@ def with_global_position(df: DataFrame, order: list[Column], pos_col: str = "pos
     per-partition counts and the final numbering see the same rows.  The counts
     (one row per partition) are turned into offsets and broadcast.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)

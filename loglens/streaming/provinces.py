@@ -14,7 +14,9 @@ PROVINCE_COUNT_SCHEMA = "province STRING, cnt BIGINT, batch_id BIGINT"
 
 def _write_batch(rule_table: DataFrame, sink: str, bucket_bits: int):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        points = ip_numbers(access(batch)).withColumn("_pbucket", F.shiftright("ip_num", bucket_bits))
+        points = ip_numbers(access(batch)).withColumn(
+            "_pbucket", F.coalesce(F.shiftright("ip_num", bucket_bits), F.lit(-1))
+        )
         cond = (points["_pbucket"] == rule_table["_bucket"]) & points["ip_num"].between(
             rule_table["start_num"], rule_table["end_num"]
         )
