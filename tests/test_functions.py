@@ -84,6 +84,13 @@ def test_ipv4_to_number(spark, ip, number):
         ("2026-03-05 10:11", False, None),
         ("2026030200093", False, None),
         ("202603020009330", False, None),
+        ("20240229120000", True, 1709208000),
+        ("20230229120000", False, None),
+        ("20000229000000", True, 951782400),
+        ("19000229000000", False, None),
+        ("20260431000000", False, None),
+        ("20261231235959", True, 1798761599),
+        ("20260101236000", False, None),
     ],
 )
 def test_ts14(spark, text, valid, seconds):
@@ -98,3 +105,4 @@ def test_ts14_ignores_session_time_zone(spark):
         assert _one(spark, ts14_to_epoch_seconds, "20160327082400") == 1459067040
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
