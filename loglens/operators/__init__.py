@@ -3,10 +3,12 @@
 from loglens.operators.aggregates import count_by
 from loglens.operators.range_join import range_lookup, validate_ranges
 from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n, with_global_position
+from loglens.operators.sql import query
 
 __all__ = [
     "count_by",
     "nest_ranked",
+    "query",
     "range_lookup",
     "top_k_per_group",
     "top_n",

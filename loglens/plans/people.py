@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_n, with_global_position
+from loglens.operators.sql import query
 from loglens.sources.layouts import Parsed, person_records
 from loglens.sources.lines import read_table
 
@@ -46,9 +47,8 @@ def oldest_adults_sql(lines: DataFrame, min_age: int = 20, n: int = 2, view: str
 
     The parsed records are registered as the temporary view ``view``.
     """
-    spark = lines.sparkSession
-    people(lines).createOrReplaceTempView(view)
-    return spark.sql(OLDEST_ADULTS_SQL.format(view=view, min_age=int(min_age), n=int(n)))
+    statement = OLDEST_ADULTS_SQL.format(view=view, min_age=int(min_age), n=int(n))
+    return query(lines.sparkSession, statement, **{view: people(lines)})
 
 
 def _score_order() -> list[Column]:

@@ -4,6 +4,7 @@ from loglens.sources.layouts import (
     Parsed,
     access_records,
     cell_events,
+    delimited_records,
     ip_rules,
     person_records,
     station_positions,
@@ -16,6 +17,7 @@ __all__ = [
     "Parsed",
     "access_records",
     "cell_events",
+    "delimited_records",
     "ip_rules",
     "person_records",
     "read_table",

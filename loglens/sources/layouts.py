@@ -243,3 +243,42 @@ def person_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
         age_text.cast("int").alias("age"),
     )
     return Parsed(typed, rejects)
+
+
+# --- any delimited layout ----------------------------------------------------------------------
+
+_TYPE_PATTERNS = {"bigint": _INTEGER, "int": _INTEGER, "string": None}
+
+
+def delimited_records(
+    lines: DataFrame,
+    sep: str,
+    fields: list[tuple[int, str, str]],
+    min_fields: int | None = None,
+    on_error: str = "drop",
+) -> Parsed:
+    """Typed columns picked by position from ``sep``-separated lines.
+
+    ``fields`` lists ``(position, name, type)`` with type ``string``, ``int``
+    or ``bigint``; integers may carry surrounding spaces and a sign and must
+    fit their type.  A line is valid with at least ``min_fields`` fields
+    (default: one more than the largest position) and every integer field
+    valid.  Empty fields are kept as empty strings.
+    """
+    line = F.col("line")
+    need = min_fields if min_fields is not None else max(p for p, _, _ in fields) + 1
+    checks = [(~_has_fields(line, sep, need), "too_few_fields")]
+    for pos, name, typ in fields:
+        if typ not in _TYPE_PATTERNS:
+            raise ValueError(f"unsupported type {typ!r} for {name}")
+        if _TYPE_PATTERNS[typ]:
+            text = F.trim(_nth(line, sep, pos))
+            ok = text.rlike(_TYPE_PATTERNS[typ]) & text.try_cast(typ).isNotNull()
+            checks.append((~F.coalesce(ok, F.lit(False)), f"bad_{name}"))
+    keep = ["file"] if "file" in lines.columns else []
+    rows, rejects = _split(lines.select(*keep, "line"), _reason(*checks), on_error, keep)
+    cols = []
+    for pos, name, typ in fields:
+        value = _nth(line, sep, pos)
+        cols.append((F.trim(value).cast(typ) if typ != "string" else value).alias(name))
+    return Parsed(rows.select(*keep, *cols), rejects)

@@ -61,3 +61,15 @@ def test_person_parsing_and_sql(spark):
     assert oldest == [(1, 8, "Hal", 44), (2, 4, "Dee", 41)]
     young = people.oldest_adults_sql(lines_df(spark, ["1,A,19", "2,B,20"]), view="people_test").collect()
     assert [tuple(r) for r in young] == [(1, 2, "B", 20)]
+
+
+def test_generic_delimited_records_and_sql(spark):
+    from loglens.operators.sql import query
+    from loglens.sources.layouts import delimited_records
+
+    lines = lines_df(spark, ["7|x| 42|", "8|y|n/a|", "9|z"])
+    parsed = delimited_records(lines, "|", [(0, "id", "bigint"), (1, "name", "string"), (2, "age", "int")])
+    assert [tuple(r) for r in parsed.rows.collect()] == [(7, "x", 42)]
+    assert sorted(r.reason for r in parsed.rejects.collect()) == ["bad_age", "too_few_fields"]
+    out = query(spark, "SELECT name FROM recs WHERE age >= 20", recs=parsed.rows)
+    assert [r.name for r in out.collect()] == ["x"]
