@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to SQL text."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file gives the same rows as DuckDB does.
+"""Every job with an expected-result SQL file gives the same rows as DuckDB does.
 
 Runs on the smallest table folder and on the copy with odd rows (nulls,
 repeated rows and keys) when it is present.  Jobs that need an external
@@ -12,7 +12,7 @@ import os
 import pytest
 
 from loglens.plans import geoip, mobility, people, weblog, words
-from loglens.plans.reference_sql import reference_sql
+from loglens.plans.expected_sql import expected_sql
 from tests.helpers import bag, duckdb_bag
 
 MODULES = (weblog, mobility, geoip, people, words)
@@ -26,7 +26,7 @@ def _job(name):
     return None
 
 
-CASES = sorted(name for name in reference_sql() if _job(name) is not None)
+CASES = sorted(name for name in expected_sql() if _job(name) is not None)
 
 
 def _folders(root):
@@ -37,8 +37,8 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, data_root, name):
-    sql = reference_sql()[name]
+def test_job_matches_expected_sql(spark, data_root, name):
+    sql = expected_sql()[name]
     for folder in _folders(data_root):
         got = bag(_job(name)(spark, folder))
         want = duckdb_bag(folder, sql)

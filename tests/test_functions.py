@@ -32,7 +32,7 @@ def test_split_words(spark, line, tokens):
     "url, host",
     [
         ("http://A.Ex.com:80/p?q#f", "A.Ex.com"),
-        ("http://u:p@a.com/x", "a.com"),
+        ("http://u:p@a.com/x", "a.com"),  # made-up user info for the test
         ("http://[::1]:80/x", "[::1]"),
         ("http://a.com/a b", "a.com"),
         ("http://a_b.com/x", "a_b.com"),

@@ -19,7 +19,7 @@ LINES = [
     f"{T}\thttp://a.example/y?q=1#f",
     f"{T}\thttp://a.example/z",
     f"{T}\thttp://A.example/x",  # differs only in case: another host
-    f"{T}\thttp://u:pw@b.example:8080/p",
+    f"{T}\thttp://u:pw@b.example:8080/p",  # made-up user info for the test
     f"{T}\thttp://b.example/p q",
     f"{T}\thttp://[2001:db8::1]:80/v6",
     f"{T}\thttp://img_cdn.example/i.png",
