@@ -93,6 +93,24 @@ def dwell_seconds(ev: DataFrame) -> DataFrame:
     return stats.select("mobile", "station_id", dwell.alias("dwell"))
 
 
+def subscriber_paired_time(ev: DataFrame) -> DataFrame:
+    """``(mobile, stations, seconds, unbalanced)`` per subscriber.
+
+    ``stations`` counts the stations with events, ``seconds`` sums the paired
+    time in seconds over them (NULL when none pairs up) and ``unbalanced``
+    counts stations whose attaches and detaches differ.  Pairs are summed per
+    (mobile, station_id) first, so a heavy subscriber is pre-aggregated before
+    the second shuffle.
+    """
+    stats = _pair_stats(ev)
+    paired = F.when(F.col("attaches") == F.col("detaches"), F.col("_seconds"))
+    return stats.groupBy("mobile").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum(paired).alias("seconds"),
+        F.count(F.when(F.col("attaches") != F.col("detaches"), 1)).alias("unbalanced"),
+    )
+
+
 def unbalanced_stays(ev: DataFrame) -> DataFrame:
     """``(mobile, station_id, attaches, detaches)`` for pairs whose counts differ."""
     stats = _pair_stats(ev)
@@ -255,6 +273,10 @@ def run_station_dwell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_dwell_totals(_events(spark, data_dir), _stations(spark, data_dir))
 
 
+def run_subscriber_paired_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscriber_paired_time(_events(spark, data_dir))
+
+
 def run_unbalanced_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbalanced_stays(_events(spark, data_dir))
 

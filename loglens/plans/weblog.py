@@ -16,7 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.urls import has_host, url_host, url_host_text
+from loglens.functions.times import ts14_to_timestamp
+from loglens.functions.urls import has_host, url_host_text
 from loglens.operators.aggregates import count_by
 from loglens.operators.joins import broadcast_if_small
 from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n
@@ -136,6 +137,18 @@ def top_hosts(lines: DataFrame, n: int = 10) -> DataFrame:
     return top_n(per_host, [F.desc("cnt"), F.asc("host")], n).select("pos", "host", "cnt")
 
 
+def hourly_visits_per_host(lines: DataFrame) -> DataFrame:
+    """``(host, hour, cnt)``: visits per host and UTC hour of the visit time.
+
+    Uses the strictly parsed visits; lines whose time is not a valid calendar
+    time or whose URL has no host are left out.
+    """
+    visits = visit_records(lines).rows.where(F.col("host").isNotNull())
+    hour = F.date_trunc("hour", ts14_to_timestamp(F.col("ts14").cast("string")))
+    per_hour = visits.select("host", hour.alias("hour")).where(F.col("hour").isNotNull())
+    return count_by(per_hour, ["host", "hour"])
+
+
 def parse_visits(lines: DataFrame, on_error: str = "drop") -> Parsed:
     """Typed visits ``(ts14, url, host)`` and the quarantined invalid lines."""
     return visit_records(lines, on_error)
@@ -211,6 +224,10 @@ def run_top_hosts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return top_hosts(_lines(spark, data_dir), n)
 
 
+def run_hourly_visits_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_visits_per_host(_lines(spark, data_dir))
+
+
 def run_visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_visits(_lines(spark, data_dir)).rows
 
