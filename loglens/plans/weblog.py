@@ -144,7 +144,9 @@ def hourly_visits_per_host(lines: DataFrame) -> DataFrame:
     time or whose URL has no host are left out.
     """
     visits = visit_records(lines).rows.where(F.col("host").isNotNull())
-    hour = F.date_trunc("hour", ts14_to_timestamp(F.col("ts14").cast("string")))
+    # Whole hours since the epoch, so the bucket is a UTC hour in any session time zone.
+    seconds = F.unix_seconds(ts14_to_timestamp(F.col("ts14").cast("string")))
+    hour = F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
     per_hour = visits.select("host", hour.alias("hour")).where(F.col("hour").isNotNull())
     return count_by(per_hour, ["host", "hour"])
 
