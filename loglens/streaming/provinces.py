@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.range_join import DEFAULT_BROADCAST_MAX_ROWS, bucketize, validate_ranges
 from loglens.plans.geoip import access, ip_numbers
+from loglens.streaming.commits import read_committed, write_once
 
-PROVINCE_COUNT_SCHEMA = "province STRING, cnt BIGINT, batch_id BIGINT"
+PROVINCE_COUNT_SCHEMA = "province STRING, cnt BIGINT"
 
 
 def _write_batch(rule_table: DataFrame, sink: str, bucket_bits: int):
@@ -22,8 +23,7 @@ def _write_batch(rule_table: DataFrame, sink: str, bucket_bits: int):
         )
         located = points.join(rule_table, cond)
         counts = located.groupBy("province").agg(F.count(F.lit(1)).alias("cnt"))
-        out = counts.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).coalesce(1)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+        write_once(counts.coalesce(1), sink, epoch_id)
 
     return write
 
@@ -37,11 +37,11 @@ def start_province_counts(
     bucket_bits: int = 16,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
-    """Append each micro-batch's per-province visit counts to ``sink/batch_id=<id>``.
+    """Append each micro-batch's per-province visit counts to ``sink``, once per micro-batch.
 
     The rules are validated once when the stream starts, bucketed and cached
     for the life of the stream, and broadcast when their checked size allows.
-    A replayed micro-batch overwrites its own folder.
+    A replayed micro-batch that has committed writes nothing again.
     """
     rows = validate_ranges(rule_rows, "start_num", "end_num", bucket_bits)
     table = bucketize(rule_rows.select("start_num", "end_num", "province"), "start_num", "end_num", bucket_bits)
@@ -55,4 +55,5 @@ def start_province_counts(
 
 def read_province_counts(spark: SparkSession, sink: str) -> DataFrame:
     """``(batch_id, province, cnt)`` written by :func:`start_province_counts`."""
-    return spark.read.schema(PROVINCE_COUNT_SCHEMA).parquet(sink).select("batch_id", "province", "cnt")
+    rows = read_committed(spark, sink, PROVINCE_COUNT_SCHEMA)
+    return rows.select(F.col("epoch").alias("batch_id"), "province", "cnt")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.text import split_words
+from loglens.streaming.commits import read_committed, write_once
 
-BATCH_COUNT_SCHEMA = "word STRING, cnt BIGINT, batch_id BIGINT"
+BATCH_COUNT_SCHEMA = "word STRING, cnt BIGINT"
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -26,8 +27,7 @@ def _write_batch_counts(sink: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         tokens = batch.select(F.explode(split_words("line")).alias("word"))
         counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        out = counts.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).coalesce(1)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+        write_once(counts.coalesce(1), sink, epoch_id)
 
     return write
 
@@ -35,7 +35,7 @@ def _write_batch_counts(sink: str):
 def start_batch_word_counts(
     lines: DataFrame, sink: str, checkpoint: str, interval: str = "5 seconds", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Count tokens of each micro-batch into ``sink/batch_id=<id>``, replacing a replayed batch."""
+    """Count tokens of each micro-batch into ``sink``, committing each micro-batch exactly once."""
     writer = lines.writeStream.foreachBatch(_write_batch_counts(sink)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": interval})).start()
 
@@ -49,4 +49,5 @@ def start_socket_word_count(
 
 def read_batch_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """``(batch_id, word, cnt)`` written by :func:`start_batch_word_counts`."""
-    return spark.read.schema(BATCH_COUNT_SCHEMA).parquet(sink).select("batch_id", "word", "cnt")
+    rows = read_committed(spark, sink, BATCH_COUNT_SCHEMA)
+    return rows.select(F.col("epoch").alias("batch_id"), "word", "cnt")

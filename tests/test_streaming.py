@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loglens.plans import geoip, words
 from loglens.streaming.intervals import (
     read_captured_lines,
@@ -107,3 +109,19 @@ def test_province_stream_matches_batch(spark, tmp_dir):
     all_lines = lines_df(spark, [x for b in logs for x in b])
     assert summed == Counter({r.province: r.cnt for r in geoip.visits_by_province(geoip.access(all_lines), rules).collect()})
     assert bag(got.select("batch_id").distinct()) == Counter({(0,): 1, (1,): 1})
+
+
+def test_commit_markers_skip_replays_and_hide_abandoned_attempts(spark, tmp_dir):
+    from loglens.streaming.commits import read_committed, write_once
+
+    sink = f"{tmp_dir}/sink"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
+    assert write_once(rows, sink, 0) is True
+    assert write_once(rows, sink, 0) is False  # a replay of a committed micro-batch writes nothing
+    # Files of an attempt that died before committing stay on disk but are never read.
+    rows.withColumns({"epoch": F.lit(1).cast("bigint"), "attempt": F.lit("dead")}).write.mode("append").partitionBy(
+        "epoch", "attempt"
+    ).parquet(f"{sink}/data")
+    assert write_once(rows, sink, 1) is True
+    got = sorted(tuple(r) for r in read_committed(spark, sink, "word STRING, cnt BIGINT").collect())
+    assert got == sorted([("a", 1, 0), ("b", 2, 0), ("a", 1, 1), ("b", 2, 1)])
