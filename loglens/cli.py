@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.plans import codes, geoip, mobility, people, weblog, words
 from loglens.session import build_session
+from loglens.sources.jdbc import covering_predicates
 from loglens.sources.lines import read_text_lines
 
 
@@ -41,6 +42,12 @@ def _batch(job):
     return run
 
 
+def _splits(args) -> list[int]:
+    """Evenly spaced key split points between --lo and --hi for --partitions parallel reads."""
+    step = max(1, (args.hi - args.lo + 1) // max(1, args.partitions))
+    return list(range(args.lo + step, args.hi + 1, step))[: max(0, args.partitions - 1)]
+
+
 def _hosts(args):
     return [h for h in args.hosts.split(",") if h]
 
@@ -112,6 +119,12 @@ JOBS = {
             )
         ),
     ),
+    "code-table-to-files": (
+        ["jdbc_url", "table", "key_sql"],
+        lambda s, a: codes.copy_code_table(
+            s, a.jdbc_url, a.table, a.output, covering_predicates(a.key_sql, _splits(a)), _props(a)
+        ),
+    ),
     "people-multi-key-sort": (["scored"], _batch(lambda s, a: people.multi_key_sort(s.read.parquet(a.scored)))),
     "oldest-adults-sql": (
         ["people"],
