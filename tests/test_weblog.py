@@ -119,3 +119,22 @@ def test_top_k_ignores_partitioning_and_plans_a_group_limit(spark):
     plan = weblog.top_urls_per_host(lines_df(spark, LINES))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_host_layout_keeps_rank_order_in_each_folder(spark, tmp_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    lines = [f"{T}\thttp://h{i % 3}.example/p{j}" for i in range(3) for j in range(6) for _ in range(j + 1)]
+    out = os.path.join(tmp_dir, "layout")
+    back = weblog.write_top_urls_by_host(lines_df(spark, lines), out, 2)
+    assert back.count() == 6
+    folders = sorted(glob.glob(os.path.join(out, "host=*")))
+    assert len(folders) == 3
+    for folder in folders:
+        ranks = []
+        for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            ranks.extend(pq.read_table(f).column("rnk").to_pylist())
+        assert ranks == sorted(ranks)
