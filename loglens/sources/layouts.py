@@ -1,11 +1,13 @@
 """Parsers for the fixed text layouts of the log and dimension files.
 
-Every parser splits a ``line`` column with Spark's ``split`` (empty fields are
-kept), checks each line with column expressions and returns the typed rows.
-Parsers that can meet dirty input return a :class:`Parsed` pair: the valid
-rows and the rejected raw lines with a reason, so that bad lines are set aside
-instead of silently lost.  With ``on_error="fail"`` the rows DataFrame raises
-on the first invalid line it meets instead.
+Fields are separated by a single character and empty fields are kept.  Each
+line is checked with column expressions that scan to the fields they need
+(no array is built for a check), and the typed columns of valid lines are
+then cut out once.  Parsers that can meet dirty input return a
+:class:`Parsed` pair: the valid rows and the rejected raw lines with a reason,
+so that bad lines are set aside instead of silently lost.  With
+``on_error="fail"`` the rows DataFrame raises on the first invalid line it
+meets instead.
 """
 
 from __future__ import annotations
