@@ -45,11 +45,13 @@ def _visit_hosts(lines: DataFrame) -> DataFrame:
 def url_visit_counts(lines: DataFrame) -> DataFrame:
     """``(url, host, cnt)``: visits per distinct URL, for URLs with a host.
 
-    Lines without a host are dropped before the shuffle; the host value itself
-    is extracted once per distinct URL, after the aggregate.
+    The host pattern runs after the aggregate, once per distinct URL instead
+    of once per visit.  A filter on the URL alone would be pushed below the
+    aggregate by the optimizer, so the test is tied to the aggregated count.
     """
-    counts = count_by(visit_urls(lines).where(has_host("url")), "url")
-    return counts.select("url", url_host_text("url").alias("host"), "cnt")
+    counts = count_by(visit_urls(lines), "url")
+    hosted = counts.where(F.when(F.col("cnt") > 0, has_host("url")))
+    return hosted.select("url", url_host_text("url").alias("host"), "cnt")
 
 
 def top_urls_per_host(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -103,9 +105,20 @@ def top_urls_overall(lines: DataFrame, n: int = 10) -> DataFrame:
     return top_n(url_visit_counts(lines), _url_order(), n).select("pos", "url", "host", "cnt")
 
 
+def _host_visits(lines: DataFrame) -> DataFrame:
+    """``(host, cnt)``: visits per host.
+
+    The host text is extracted once per visit and grouped as is; URLs without
+    a host group under the empty string, which is dropped after the aggregate
+    (tied to the count so that the optimizer keeps it there).
+    """
+    per_host = count_by(visit_urls(lines).select(url_host_text("url").alias("host")), "host")
+    return per_host.where(F.when(F.col("cnt") > 0, F.col("host") != ""))
+
+
 def distinct_hosts(lines: DataFrame) -> DataFrame:
     """``(host)``: every distinct host, case-sensitive."""
-    return _visit_hosts(lines).select("host").distinct()
+    return _host_visits(lines).select("host")
 
 
 def host_visit_totals(lines: DataFrame) -> DataFrame:
@@ -125,16 +138,17 @@ def approx_distinct_urls_per_host(lines: DataFrame, relative_sd: float = 0.01) -
     One shuffle of fixed-size sketches, whatever the number of URLs.  The
     default ``relative_sd`` of 1% keeps estimates well within 5%.
     """
-    visits = _visit_hosts(lines)
-    return visits.groupBy("host").agg(
-        F.approx_count_distinct("url", relative_sd).cast("double").alias("approx_urls")
+    visits = visit_urls(lines).withColumn("host", url_host_text("url"))
+    per_host = visits.groupBy("host").agg(
+        F.approx_count_distinct("url", relative_sd).cast("double").alias("approx_urls"),
+        F.count(F.lit(1)).alias("_n"),
     )
+    return per_host.where(F.when(F.col("_n") > 0, F.col("host") != "")).select("host", "approx_urls")
 
 
 def top_hosts(lines: DataFrame, n: int = 10) -> DataFrame:
     """``(pos, host, cnt)``: the n hosts with most visits, ties by host."""
-    per_host = count_by(_visit_hosts(lines), "host")
-    return top_n(per_host, [F.desc("cnt"), F.asc("host")], n).select("pos", "host", "cnt")
+    return top_n(_host_visits(lines), [F.desc("cnt"), F.asc("host")], n).select("pos", "host", "cnt")
 
 
 def hourly_visits_per_host(lines: DataFrame) -> DataFrame:
