@@ -1,17 +1,19 @@
 """Reusable DataFrame operators: counting, ranking, positions and range joins."""
 
 from loglens.operators.aggregates import count_by
-from loglens.operators.joins import broadcast_if_small
+from loglens.operators.joins import broadcast_if_small, keep_keys
 from loglens.operators.range_join import range_lookup, validate_ranges
-from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n, with_global_position
+from loglens.operators.ranking import nest_ranked, top_k_clustered, top_k_per_group, top_n, with_global_position
 from loglens.operators.sql import query
 
 __all__ = [
     "broadcast_if_small",
     "count_by",
+    "keep_keys",
     "nest_ranked",
     "query",
     "range_lookup",
+    "top_k_clustered",
     "top_k_per_group",
     "top_n",
     "validate_ranges",

@@ -19,3 +19,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_DIMENSION_M
     if max_rows is None:
         return df
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def keep_keys(df: DataFrame, key: str, allowed, max_broadcast_rows: int | None = DEFAULT_DIMENSION_MAX_ROWS) -> DataFrame:
+    """Rows whose exact ``key`` value is on an allow-list.
+
+    ``allowed`` is a Python collection (an ``IN`` filter that Spark can push
+    down) or a DataFrame with a column named ``key`` (a left semi join,
+    broadcast when the distinct allowed values are few enough).
+    """
+    if isinstance(allowed, DataFrame):
+        values = broadcast_if_small(allowed.select(key).distinct(), max_broadcast_rows)
+        return df.join(values, key, "left_semi")
+    return df.where(F.col(key).isin(list(allowed)))

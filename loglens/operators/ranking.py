@@ -25,6 +25,20 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def top_k_clustered(
+    df: DataFrame, keys: list[str] | str, order: list[Column], k: int, rank_col: str = "rnk"
+) -> DataFrame:
+    """:func:`top_k_per_group` with each group's rows in one partition, in rank order.
+
+    After the limit a group holds at most k rows, so clustering by the key
+    cannot create a hot partition.  Writers that lay out one folder per key
+    keep the rank order inside each file.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    ranked = top_k_per_group(df, keys, order, k, rank_col)
+    return ranked.repartition(*keys).sortWithinPartitions(*keys, rank_col)
+
+
 def nest_ranked(
     ranked: DataFrame, keys: list[str] | str, fields: list[str], rank_col: str = "rnk", name: str = "top"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loglens.functions.times import ts14_to_timestamp
 from loglens.functions.urls import has_host, url_host_text
 from loglens.operators.aggregates import count_by
-from loglens.operators.joins import broadcast_if_small
+from loglens.operators.joins import keep_keys
 from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n
 from loglens.session import scratch_path
 from loglens.sinks.files import read_layout, write_layout
@@ -61,15 +61,8 @@ def top_urls_per_host(lines: DataFrame, k: int = 3) -> DataFrame:
 
 
 def keep_hosts(visits: DataFrame, hosts: Iterable[str] | DataFrame, max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
-    """Rows whose exact, case-sensitive ``host`` is on the allow-list.
-
-    The allow-list is a Python collection (an ``IN`` filter) or a DataFrame
-    with a ``host`` column (a semi join, broadcast when small).
-    """
-    if isinstance(hosts, DataFrame):
-        allowed = broadcast_if_small(hosts.select("host").distinct(), max_broadcast_rows)
-        return visits.join(allowed, "host", "left_semi")
-    return visits.where(F.col("host").isin(list(hosts)))
+    """Rows whose exact, case-sensitive ``host`` is on the allow-list (a collection or a ``host`` table)."""
+    return keep_keys(visits, "host", hosts, max_broadcast_rows)
 
 
 def host_allow_list(lines: DataFrame, hosts: Iterable[str] | DataFrame) -> DataFrame:

@@ -138,3 +138,21 @@ def test_host_layout_keeps_rank_order_in_each_folder(spark, tmp_dir):
         for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
             ranks.extend(pq.read_table(f).column("rnk").to_pylist())
         assert ranks == sorted(ranks)
+
+
+def test_top_k_clustered_keeps_groups_together_in_rank_order(spark):
+    from loglens.operators.ranking import top_k_clustered
+
+    data = spark.range(300).select(
+        (F.col("id") % 5).cast("string").alias("host"),
+        F.format_string("u%03d", F.col("id")).alias("url"),
+        (F.col("id") % 7).alias("cnt"),
+    )
+    clustered = top_k_clustered(data, "host", [F.desc("cnt"), F.asc("url")], 2)
+    parts = clustered.rdd.glom().collect()
+    seen = {}
+    for i, rows in enumerate(parts):
+        for r in rows:
+            assert seen.setdefault(r.host, i) == i  # every host in one partition
+        for host in {r.host for r in rows}:
+            assert [r.rnk for r in rows if r.host == host] == [1, 2]
