@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.times import ts14_to_epoch_seconds
+from loglens.functions.times import ts14_number_to_epoch_seconds
 from loglens.operators.joins import broadcast_if_small
 from loglens.operators.ranking import nest_ranked, top_k_per_group
 from loglens.session import scratch_path
@@ -78,7 +78,7 @@ def dwell_packed(ev: DataFrame) -> DataFrame:
 
 
 def _pair_stats(ev: DataFrame) -> DataFrame:
-    secs = ts14_to_epoch_seconds(F.col("ts14").cast("string"))
+    secs = ts14_number_to_epoch_seconds("ts14")
     return ev.groupBy("mobile", "station_id").agg(
         F.count(F.when(_is_attach(), 1)).alias("attaches"),
         F.count(F.when(~_is_attach(), 1)).alias("detaches"),

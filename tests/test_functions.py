@@ -106,3 +106,20 @@ def test_ts14_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
+
+
+def test_numeric_ts14_seconds_agree_with_the_parser(spark):
+    from loglens.functions.times import ts14_number_to_epoch_seconds
+
+    # Every minute-of-day pattern over a range of dates, leap days included.
+    days = spark.range(0, 30000).select(
+        F.date_format(
+            F.timestamp_seconds(F.lit(946684800) + F.col("id") * 86400 * 3 + (F.col("id") % 86400)),
+            "yyyyMMddHHmmss",
+        ).alias("text")
+    )
+    checked = days.withColumn("number", F.col("text").cast("bigint")).select(
+        ts14_to_epoch_seconds("text").alias("parsed"),
+        ts14_number_to_epoch_seconds("number").alias("numeric"),
+    )
+    assert checked.where("parsed IS NULL OR parsed <> numeric").count() == 0
