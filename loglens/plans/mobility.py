@@ -226,68 +226,114 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cell_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed cell events ``(file, mobile, ts14, station_id, event_type)``; reads ``cell_log`` from
+    ``data_dir``.
+    """
     return _events(spark, data_dir)
 
 
 def run_station_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station positions ``(station_id, lon, lat)``, duplicates kept; reads ``stations`` from ``data_dir``."""
     return _stations(spark, data_dir)
 
 
 def run_signed_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, station_id, event_type, ts14, signed_time)``: attaches negative, others positive; reads
+    ``cell_log`` from ``data_dir``.
+    """
     return signed_time(_events(spark, data_dir))
 
 
 def run_dwell_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, station_id, dwell)``: exact sum of signed ts14 values per pair; reads ``cell_log`` from
+    ``data_dir``.
+    """
     return dwell_packed(_events(spark, data_dir))
 
 
 def run_dwell_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, station_id, dwell)``: detach minus attach seconds, NULL when counts differ; reads ``cell_log``
+    from ``data_dir``.
+    """
     return dwell_seconds(_events(spark, data_dir))
 
 
 def run_dwell_located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, station_id, dwell, lon, lat)`` with packed dwell; reads ``cell_log`` and ``stations`` from
+    ``data_dir``.
+    """
     return dwell_located(_events(spark, data_dir), _stations(spark, data_dir))
 
 
 def run_top_dwell_stations(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """``(mobile, station_id, dwell, rnk)``: each subscriber's k stations with largest packed dwell; reads
+    ``cell_log`` and ``stations`` from ``data_dir``.
+    """
     return top_dwell_stations(_events(spark, data_dir), k)
 
 
 def run_top_dwell_located(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """``(mobile, station_id, dwell, lon, lat, rnk)``: top k among known stations (join before rank); reads
+    ``cell_log`` and ``stations`` from ``data_dir``.
+    """
     return top_dwell_located(_events(spark, data_dir), _stations(spark, data_dir), k)
 
 
 def run_top_dwell_nested(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """``(mobile, top)``: each subscriber's top k ``(rnk, station_id, dwell)`` in rank order; reads ``cell_log``
+    from ``data_dir``.
+    """
     return top_dwell_nested(_events(spark, data_dir), k)
 
 
 def run_top_dwell_located_nested(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """``(mobile, top)``: each subscriber's top k ``(rnk, station_id, dwell, lon, lat)``; reads ``cell_log`` and
+    ``stations`` from ``data_dir``.
+    """
     return top_dwell_located_nested(_events(spark, data_dir), _stations(spark, data_dir), k)
 
 
 def run_top_dwell_seconds(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """``(mobile, station_id, dwell, rnk)`` by real seconds; NULL dwell ranks last; reads ``cell_log`` from
+    ``data_dir``.
+    """
     return top_dwell_seconds(_events(spark, data_dir), k)
 
 
 def run_station_dwell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(station_id, lon, lat, seconds, subscribers)`` per station listing; reads ``cell_log`` and ``stations``
+    from ``data_dir``.
+    """
     return station_dwell_totals(_events(spark, data_dir), _stations(spark, data_dir))
 
 
 def run_subscriber_paired_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, stations, seconds, unbalanced)`` per subscriber; reads ``cell_log`` from ``data_dir``."""
     return subscriber_paired_time(_events(spark, data_dir))
 
 
 def run_unbalanced_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mobile, station_id, attaches, detaches)`` for pairs whose counts differ; reads ``cell_log`` from
+    ``data_dir``.
+    """
     return unbalanced_stays(_events(spark, data_dir))
 
 
 def run_unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(station_id, events, subscribers)`` for logged stations missing from the dimension; reads ``cell_log``
+    and ``stations`` from ``data_dir``.
+    """
     return unknown_stations(_events(spark, data_dir), _stations(spark, data_dir))
 
 
 def run_duplicate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(station_id, listings, positions)`` for stations listed more than once; reads ``stations`` from
+    ``data_dir``.
+    """
     return duplicate_stations(_stations(spark, data_dir))
 
 
 def run_cell_log_by_station_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write events with one folder per station; return the rows read back; reads ``cell_log`` from ``data_dir``.
+    """
     return write_events_by_station(_events(spark, data_dir), out or scratch_path(spark, "events-by-station"))

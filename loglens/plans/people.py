@@ -74,20 +74,32 @@ def top_scored(scored: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_person_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed people ``(id, name, age)``; reads ``person_lines`` from ``data_dir``."""
     return people(read_table(spark, data_dir, PERSON_TABLE))
 
 
 def run_age_filter(spark: SparkSession, data_dir: str, min_age: int = 20) -> DataFrame:
+    """Rows with ``column >= threshold`` (inclusive), all columns kept; reads ``person_lines`` from ``data_dir``.
+    """
     return at_least(people(read_table(spark, data_dir, PERSON_TABLE)), "age", min_age)
 
 
 def run_oldest_adults_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(pos, id, name, age)`` of the n oldest people aged ``min_age`` or more, answered in SQL; reads
+    ``person_lines`` from ``data_dir``.
+    """
     return oldest_adults_sql(read_table(spark, data_dir, PERSON_TABLE))
 
 
 def run_people_multi_key_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(pos, id, name, score, age)``: every row with its position by score desc, age asc, id asc; reads
+    ``scored_people`` from ``data_dir``.
+    """
     return multi_key_sort(read_table(spark, data_dir, SCORED_TABLE))
 
 
 def run_top_scored_people(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """``(pos, id, name, score, age)``: the first n rows of the same order; reads ``scored_people`` from
+    ``data_dir``.
+    """
     return top_scored(read_table(spark, data_dir, SCORED_TABLE), n)

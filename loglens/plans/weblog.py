@@ -60,7 +60,9 @@ def top_urls_per_host(lines: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("host", "url", "cnt", "rnk")
 
 
-def keep_hosts(visits: DataFrame, hosts: Iterable[str] | DataFrame, max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
+def keep_hosts(
+    visits: DataFrame, hosts: Iterable[str] | DataFrame, max_broadcast_rows: int | None = 1_000_000
+) -> DataFrame:
     """Rows whose exact, case-sensitive ``host`` is on the allow-list (a collection or a ``host`` table)."""
     return keep_keys(visits, "host", hosts, max_broadcast_rows)
 
@@ -188,62 +190,99 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_url_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(url, host, cnt)``: visits per distinct URL, for URLs with a host; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return url_visit_counts(_lines(spark, data_dir))
 
 
 def run_top_urls_per_host(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """``(host, url, cnt, rnk)``: each host's k most visited URLs, ties by URL; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return top_urls_per_host(_lines(spark, data_dir), k)
 
 
 def run_top_urls_for_listed_hosts(
     spark: SparkSession, data_dir: str, hosts: Iterable[str] = LISTED_HOSTS, k: int = 3
 ) -> DataFrame:
+    """``(host, url, cnt, rnk)``: top k URLs of each listed host; unvisited hosts give no rows; reads
+    ``visit_log`` from ``data_dir``.
+    """
     return top_urls_for_listed_hosts(_lines(spark, data_dir), hosts, k)
 
 
 def run_host_allow_list(spark: SparkSession, data_dir: str, hosts: Iterable[str] = LISTED_HOSTS) -> DataFrame:
+    """``(url, host, cnt)`` for URLs whose host is on the allow-list; reads ``visit_log`` from ``data_dir``.
+    """
     return host_allow_list(_lines(spark, data_dir), hosts)
 
 
 def run_top_urls_nested(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """``(host, top)``: one row per host, ``top`` its k best ``(rnk, url, cnt)`` in rank order; reads
+    ``visit_log`` from ``data_dir``.
+    """
     return top_urls_nested(_lines(spark, data_dir), k)
 
 
 def run_top_urls_overall(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """``(pos, url, host, cnt)``: the n most visited URLs over all hosts; reads ``visit_log`` from ``data_dir``.
+    """
     return top_urls_overall(_lines(spark, data_dir), n)
 
 
 def run_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(host)``: every distinct host, case-sensitive; reads ``visit_log`` from ``data_dir``."""
     return distinct_hosts(_lines(spark, data_dir))
 
 
 def run_host_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(host, cnt, urls)``: visits and distinct URLs per host; reads ``visit_log`` from ``data_dir``."""
     return host_visit_totals(_lines(spark, data_dir))
 
 
 def run_distinct_urls_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(host, urls)``: exact number of distinct URL strings per host; reads ``visit_log`` from ``data_dir``.
+    """
     return distinct_urls_per_host(_lines(spark, data_dir))
 
 
 def run_approx_distinct_urls_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(host, approx_urls)``: HyperLogLog++ estimate of distinct URLs per host; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return approx_distinct_urls_per_host(_lines(spark, data_dir))
 
 
 def run_top_hosts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """``(pos, host, cnt)``: the n hosts with most visits, ties by host; reads ``visit_log`` from ``data_dir``.
+    """
     return top_hosts(_lines(spark, data_dir), n)
 
 
 def run_hourly_visits_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(host, hour, cnt)``: visits per host and UTC hour of the visit time; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return hourly_visits_per_host(_lines(spark, data_dir))
 
 
 def run_visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed visits ``(ts14, url, host)`` and the quarantined invalid lines; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return parse_visits(_lines(spark, data_dir)).rows
 
 
 def run_top_urls_by_host_layout(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 2) -> DataFrame:
+    """Write each host's top k URLs to its own folder, ordered by rank; return the rows read back; reads
+    ``visit_log`` from ``data_dir``.
+    """
     return write_top_urls_by_host(_lines(spark, data_dir), out or scratch_path(spark, "top-urls-by-host"), k)
 
 
 def run_visit_log_by_host_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the parsed visit log with one folder per host; return the rows read back; reads ``visit_log`` from
+    ``data_dir``.
+    """
     return write_visits_by_host(_lines(spark, data_dir), out or scratch_path(spark, "visits-by-host"))

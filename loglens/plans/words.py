@@ -71,28 +71,44 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_corpus_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file, line)`` for every line, blank and duplicate lines included; reads ``corpus_lines`` from
+    ``data_dir``.
+    """
     return corpus_lines(_lines(spark, data_dir))
 
 
 def run_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file, pos, word)``: one row per token occurrence with its 0-based position in the line; reads
+    ``corpus_lines`` from ``data_dir``.
+    """
     return tokenize(_lines(spark, data_dir))
 
 
 def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word, cnt)``: occurrences per distinct token, the empty token included; reads ``corpus_lines`` from
+    ``data_dir``.
+    """
     return word_count(_lines(spark, data_dir))
 
 
 def run_word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file, word, cnt)``: occurrences per file and token; reads ``corpus_lines`` from ``data_dir``."""
     return word_count_per_file(_lines(spark, data_dir))
 
 
 def run_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word)``: every distinct token, case-sensitive; reads ``corpus_lines`` from ``data_dir``."""
     return distinct_words(_lines(spark, data_dir))
 
 
 def run_top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """``(pos, word, cnt)``: the n most frequent tokens, ties by word; reads ``corpus_lines`` from ``data_dir``.
+    """
     return top_words(_lines(spark, data_dir), n)
 
 
 def run_word_count_to_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write ``(word,cnt)`` text lines to a new folder (fails if it exists); return them read back; reads
+    ``corpus_lines`` from ``data_dir``.
+    """
     return write_word_count(_lines(spark, data_dir), out or scratch_path(spark, "word-count-text"))
