@@ -29,3 +29,18 @@ def test_dwell_from_a_log_directory(spark, tmp_dir):
     main(["top-dwell-stations", "--cell-logs", logs, "--output", out])
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert rows == [("U", "A", 87600, 1), ("U", "B", 6200, 2)]
+
+
+def test_stream_word_count_once(spark, tmp_dir):
+    import datetime as dt
+
+    from loglens.streaming.intervals import read_interval_word_counts
+
+    src = os.path.join(tmp_dir, "feed")
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 1)
+    spark.createDataFrame([(0, t0, "hello tom hello"), (1, t0, "tom")], "seq bigint, arrived_at timestamp, line string").write.parquet(src)
+    sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
+    main(["stream-word-count", "--source", src, "--sink", sink, "--checkpoint", ckpt, "--once"])
+    got = {(r.batch_start, r.word): r.cnt for r in read_interval_word_counts(spark, sink).collect()}
+    start = dt.datetime(2026, 3, 2, 10, 0, 0)
+    assert got == {(start, "hello"): 2, (start, "tom"): 2}
