@@ -60,3 +60,20 @@ def test_text_sink_round_trip(spark, tmp_dir):
     assert "(the,4)" in {r.value for r in text}
     with pytest.raises(Exception):
         words.write_word_count(df, out)
+
+
+def test_tokens_match_the_rule_on_generated_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from loglens.functions.text import split_words
+
+    alphabet = st.sampled_from([" ", " ", " ", "a", "B", "\t", "é", "字", ",", "🙂"])
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=40))
+    def check(lines):
+        got = [r.t for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_words("line").alias("t")).collect()]
+        assert got == [_python_tokens(x) for x in lines]
+
+    check()
