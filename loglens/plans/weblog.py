@@ -27,15 +27,14 @@ from loglens.sources.layouts import Parsed, visit_records, visit_urls
 from loglens.sources.lines import read_table
 
 VISIT_TABLE = "visit_log"
+VISIT_SCHEMA = "ts14 BIGINT, url STRING, host STRING"
+RANKED_SCHEMA = "url STRING, cnt BIGINT, rnk INT, host STRING"
 
 
 def _url_order():
     """Most visits first, ties by URL in binary order."""
     return [F.desc("cnt"), F.asc("url")]
 
-VISIT_SCHEMA = "ts14 BIGINT, url STRING, host STRING"
-RANKED_SCHEMA = "url STRING, cnt BIGINT, rnk INT, host STRING"
-
 
 def _visit_hosts(lines: DataFrame) -> DataFrame:
     """``(url, host)`` per visit line, only lines whose URL has a host."""
@@ -182,6 +181,7 @@ def write_visits_by_host(lines: DataFrame, path: str) -> DataFrame:
 
 # --- entry points over a folder of input tables ------------------------------------------------
 
+# Default allow-list of the listed-hosts jobs: exact, case-sensitive host names.
 LISTED_HOSTS = ("shop.larkspur.example", "Shop.Larkspur.example", "img_cdn.oldfen.example", "absent.example")
 
 
