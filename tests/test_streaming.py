@@ -119,9 +119,9 @@ def test_commit_markers_skip_replays_and_hide_abandoned_attempts(spark, tmp_dir)
     assert write_once(rows, sink, 0) is True
     assert write_once(rows, sink, 0) is False  # a replay of a committed micro-batch writes nothing
     # Files of an attempt that died before committing stay on disk but are never read.
-    rows.withColumns({"epoch": F.lit(1).cast("bigint"), "attempt": F.lit("dead")}).write.mode("append").partitionBy(
-        "epoch", "attempt"
-    ).parquet(f"{sink}/data")
+    rows.withColumns({"epoch": F.lit(1).cast("bigint"), "attempt": F.lit("dead")}).write.mode("append").parquet(
+        f"{sink}/data"
+    )
     assert write_once(rows, sink, 1) is True
     got = sorted(tuple(r) for r in read_committed(spark, sink, "word STRING, cnt BIGINT").collect())
     assert got == sorted([("a", 1, 0), ("b", 2, 0), ("a", 1, 1), ("b", 2, 1)])
@@ -135,9 +135,9 @@ def test_a_second_marker_for_an_epoch_does_not_double_count(spark, tmp_dir):
     write_once(rows, sink, 0)
     first = committed_attempt(spark, sink, 0)
     # Simulate a second committed attempt of the same micro-batch.
-    rows.withColumns({"epoch": F.lit(0).cast("bigint"), "attempt": F.lit("zzz")}).write.mode("append").partitionBy(
-        "epoch", "attempt"
-    ).parquet(f"{sink}/data")
+    rows.withColumns({"epoch": F.lit(0).cast("bigint"), "attempt": F.lit("zzz")}).write.mode("append").parquet(
+        f"{sink}/data"
+    )
     spark.createDataFrame([("zzz",)], "attempt string").write.mode("append").json(f"{sink}/_commits/epoch=0")
     assert committed_attempt(spark, sink, 0) == min(first, "zzz")
     assert [tuple(r) for r in read_committed(spark, sink, "word STRING, cnt BIGINT").collect()] == [("a", 1, 0)]
