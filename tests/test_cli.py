@@ -44,3 +44,19 @@ def test_stream_word_count_once(spark, tmp_dir):
     got = {(r.batch_start, r.word): r.cnt for r in read_interval_word_counts(spark, sink).collect()}
     start = dt.datetime(2026, 3, 2, 10, 0, 0)
     assert got == {(start, "hello"): 2, (start, "tom"): 2}
+
+
+def test_province_stream_from_raw_text(spark, tmp_dir):
+    from loglens.streaming.provinces import read_province_counts
+
+    logs = os.path.join(tmp_dir, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.log"), "w", encoding="utf-8") as f:
+        f.write("st|1.0.1.0|h|/p|ua|-|\nst|120.55.185.61|h|/p|ua|-|\nst|bad|h|/p|ua|-|\n")
+    rules = os.path.join(tmp_dir, "rules.txt")
+    with open(rules, "w", encoding="utf-8") as f:
+        f.write("s|e|16777472|16778239|Asia|China|福建|福州||ISP|0571|China|CN|1|2\n")
+        f.write("s|e|2016870400|2016935935|Asia|China|浙江|杭州||ISP|0571|China|CN|1|2\n")
+    sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
+    main(["stream-province-counts", "--source", logs, "--ip-rules", rules, "--sink", sink, "--checkpoint", ckpt, "--once"])
+    assert sorted(tuple(r) for r in read_province_counts(spark, sink).collect()) == [(0, "浙江", 1), (0, "福建", 1)]
