@@ -73,3 +73,16 @@ def test_generic_delimited_records_and_sql(spark):
     assert sorted(r.reason for r in parsed.rejects.collect()) == ["bad_age", "too_few_fields"]
     out = query(spark, "SELECT name FROM recs WHERE age >= 20", recs=parsed.rows)
     assert [r.name for r in out.collect()] == ["x"]
+
+
+def test_person_parse_can_fail_on_the_first_bad_line(spark):
+    import pytest
+
+    from loglens.sources.layouts import delimited_records
+
+    parsed = people.parse_people(lines_df(spark, ["1,Ann,19", "2,Bo,n/a"]), on_error="fail")
+    with pytest.raises(Exception, match="invalid line \\(bad_age\\): 2,Bo,n/a"):
+        parsed.rows.collect()
+    generic = delimited_records(lines_df(spark, ["x;1"], file="f.txt"), ";", [(0, "id", "int")], on_error="fail")
+    with pytest.raises(Exception, match="bad_id"):
+        generic.rows.collect()

@@ -156,3 +156,13 @@ def test_top_k_clustered_keeps_groups_together_in_rank_order(spark):
             assert seen.setdefault(r.host, i) == i  # every host in one partition
         for host in {r.host for r in rows}:
             assert [r.rnk for r in rows if r.host == host] == [1, 2]
+
+
+def test_visit_parse_can_fail_on_the_first_bad_line(spark):
+    import pytest
+
+    parsed = weblog.parse_visits(lines_df(spark, [f"{T}\thttp://a.example/x", "2026-03-05 10:11:12\thttp://b/"]), "fail")
+    with pytest.raises(Exception, match="invalid line \\(bad_time\\): 2026-03-05 10:11:12"):
+        parsed.rows.collect()
+    with pytest.raises(ValueError, match="on_error"):
+        weblog.parse_visits(lines_df(spark, [f"{T}\thttp://a.example/x"]), "skip")
