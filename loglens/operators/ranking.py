@@ -20,6 +20,8 @@ def top_k_per_group(
     ``WindowGroupLimit`` before the shuffle, so each task ships at most k rows
     per group however skewed the groups are.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
@@ -57,6 +59,8 @@ def top_n(df: DataFrame, order: list[Column], n: int, pos_col: str = "pos") -> D
     ``orderBy().limit()`` plans a distributed ``TakeOrderedAndProject``: each
     task keeps its own top n and only those reach the final merge.
     """
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
     head = df.orderBy(*order).limit(n)
     return head.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)))
 

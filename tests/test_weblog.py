@@ -166,3 +166,15 @@ def test_visit_parse_can_fail_on_the_first_bad_line(spark):
         parsed.rows.collect()
     with pytest.raises(ValueError, match="on_error"):
         weblog.parse_visits(lines_df(spark, [f"{T}\thttp://a.example/x"]), "skip")
+
+
+def test_rankings_reject_non_positive_sizes(spark):
+    import pytest
+
+    from loglens.operators.ranking import top_n
+
+    df = lines_df(spark, LINES)
+    with pytest.raises(ValueError, match="k must be at least 1"):
+        weblog.top_urls_per_host(df, 0)
+    with pytest.raises(ValueError, match="n must be at least 1"):
+        top_n(df, [F.asc("line")], 0)
