@@ -60,3 +60,17 @@ def test_province_stream_from_raw_text(spark, tmp_dir):
     sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
     main(["stream-province-counts", "--source", logs, "--ip-rules", rules, "--sink", sink, "--checkpoint", ckpt, "--once"])
     assert sorted(tuple(r) for r in read_province_counts(spark, sink).collect()) == [(0, "浙江", 1), (0, "福建", 1)]
+
+
+def test_stream_lines_once(spark, tmp_dir):
+    import datetime as dt
+
+    from loglens.streaming.intervals import read_captured_lines
+
+    src = os.path.join(tmp_dir, "feed")
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 7)
+    spark.createDataFrame([(5, t0, " a  b ")], "seq bigint, arrived_at timestamp, line string").write.parquet(src)
+    sink, ckpt = os.path.join(tmp_dir, "lines"), os.path.join(tmp_dir, "ckpt")
+    main(["stream-lines", "--source", src, "--sink", sink, "--checkpoint", ckpt, "--once"])
+    rows = [tuple(r) for r in read_captured_lines(spark, sink).collect()]
+    assert rows == [(5, dt.datetime(2026, 3, 2, 10, 0, 5), " a  b ")]
