@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans shuffles at run
 # time (coalescing small partitions, splitting skewed join and rebalance
@@ -32,14 +31,16 @@ def build_session(app_name: str = "loglens", master: str | None = None, conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder is
-    created and registered as the checkpoint directory, so that ``checkpoint()``
-    and written intermediates work the same way everywhere.
+    When the session names none, a fresh folder under ``/tmp`` of the session's
+    default file system is registered as the checkpoint directory: the shared
+    store on a cluster, the local disk in a local session.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loglens-checkpoints-")
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"/tmp/loglens-checkpoints-{uuid.uuid4().hex}")
+        root = hadoop.FileSystem.get(sc._jsc.hadoopConfiguration()).makeQualified(folder).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -48,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/loglens-{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Later steps start from the files, so a lost executor costs no recomputation.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
