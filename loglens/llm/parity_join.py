@@ -8,8 +8,8 @@ different shingles. Sets of similar size form a band with one bound d on that
 number. The sketch is cut into more than d blocks; of two linked sets at least
 one block is then equal, and equal blocks are found with a hash shuffle.
 
-Blocks hit by fewer than two shingles are equal in many unlinked sets, so they
-are not joined on. To lose no link by this, a band has some spare blocks, and
+Blocks hit by hardly any shingle are equal in many unlinked sets, so they are not
+joined on. To lose no link by this, a band has some spare blocks, and
 a set with more such light blocks than that is sketched again with other
 positions until it has few enough.
 
@@ -33,9 +33,6 @@ from loglens.llm.components import connected_components
 from loglens.llm.textarrays import TO_LOWER, distinct_per_text, mix, shingles, span_hashes, text_slices, words
 from loglens.session import written
 
-BAND_RATIO = 1.4
-"""Largest to smallest set size of a band."""
-
 MAX_SKETCHES = 16
 """The last of these uses its light blocks too, which makes the join exact for every set."""
 
@@ -60,18 +57,26 @@ def set_ids(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (mix(np.add.reduceat(mix(hashes + np.uint64(1)), starts) + counts.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
-def _bands(sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each size's own band, and whether a set of the next band can be similar to it."""
-    own = np.floor(np.log(sizes) / math.log(BAND_RATIO) + 1e-9).astype(np.int64)
-    return own, sizes >= threshold * np.ceil(BAND_RATIO ** (own + 1.0)) - 1e-6
+def _bands(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Each size's band. Linked sets lie in one band or in neighbouring ones."""
+    return np.floor(np.log(sizes) / -math.log(threshold) + 1e-9).astype(np.int64)
+
+
+def _least_held(threshold: float) -> int:
+    """Shingles that a block must hold to be joined on; lower thresholds need more and so emptier blocks."""
+    return 2 if threshold >= 0.82 else 1
 
 
 def _blocks(band: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(blocks, spare blocks) of each band."""
-    largest = np.ceil(BAND_RATIO ** (band + 1.0))
+    """(blocks, spare blocks) of each band; the smallest sets of most bands have about as many light blocks."""
+    largest = threshold ** -(band + 1.0)
     differ = np.floor((1 - threshold) / (1 + threshold) * 2 * largest + 1e-6)
-    spare = 1 + np.ceil(0.05 * differ)
-    return (differ + 1 + spare).astype(np.int64), spare.astype(np.int64)
+    blocks = differ + 2
+    for _ in range(4):
+        held = threshold**2 * largest / blocks
+        light = np.exp(-held) * (1 + held * (_least_held(threshold) - 1))
+        blocks = differ + 2 + np.ceil(np.minimum(light, 0.2) * blocks)
+    return blocks.astype(np.int64), (blocks - differ - 1).astype(np.int64)
 
 
 def block_keys(hashes: np.ndarray, counts: np.ndarray, band: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +96,7 @@ def block_keys(hashes: np.ndarray, counts: np.ndarray, band: np.ndarray, thresho
         pattern = np.bitwise_xor.reduceat(mix(position[order]), begins)
         block = block[begins]
         owner = np.searchsorted(ends, block, "right")
-        full = held >= 2
+        full = held >= _least_held(threshold)
         light = blocks - np.bincount(owner[full], minlength=len(blocks))
         if sketch == MAX_SKETCHES - 1:
             full[:] = True
@@ -161,13 +166,11 @@ def _sketched(size: int, threshold: float, buckets: int):
                     continue
                 hashes, counts, ids = hashes[np.repeat(new, counts)], counts[new], ids[new]
                 seen = np.append(seen, ids)
-                own, wider = _bands(counts, threshold)
-                for band, chosen in ((own, np.ones(len(own), bool)), (own + 1, wider)):
-                    if chosen.any():
-                        key, owner = block_keys(hashes[np.repeat(chosen, counts)], counts[chosen], band[chosen], threshold)
-                        keys.append(key)
-                        sets.append(ids[chosen][owner])
-                        gathered += len(key)
+                for band in (_bands(counts, threshold), _bands(counts, threshold) + 1):
+                    key, owner = block_keys(hashes, counts, band, threshold)
+                    keys.append(key)
+                    sets.append(ids[owner])
+                    gathered += len(key)
                 if gathered >= FLUSH_KEYS:
                     yield from packed(keys, sets)
                     keys, sets, gathered = [], [], 0
