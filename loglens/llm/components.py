@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.session import written
@@ -36,3 +37,35 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = step.select(F.col("node").alias("component"), F.col("to").alias("next"))
         result = result.join(step, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
     return result
+
+
+def in_tiles(members: DataFrame, group: str, node: str, weight: Column, tile_weight: int) -> DataFrame:
+    """``members`` with low, high and tile, so that any two rows of a group meet in one (group, low, high).
+
+    A group is dealt into tiles of about ``tile_weight`` each, by a hash of
+    ``node``. The rows of a tile go to every pair of tiles that it is part of, so
+    no task holds more than two tiles, however large the group.
+    """
+    tiles = members.groupBy(group).agg(F.ceil(F.sum(weight) / tile_weight).cast("int").alias("tiles"))
+    tiled = members.join(tiles, group).withColumn("tiles", F.greatest("tiles", F.lit(1)))
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64(node), "tiles").cast("int"))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "other")
+
+
+def local_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same numbers as the links (a, b): each to the least of its component."""
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(names))
+    while True:
+        x, y = label[a], label[b]
+        open_links = x != y
+        if not open_links.any():
+            break
+        a, b, x, y = a[open_links], b[open_links], x[open_links], y[open_links]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label != label[label]).any():
+            label = label[label]
+    moved = label != np.arange(len(names))
+    return names[moved], names[label[moved]]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.components import connected_components
+from loglens.llm.components import connected_components, in_tiles
 from loglens.llm.textarrays import TO_LOWER, distinct_per_text, mix, shingles, span_hashes, text_slices, words
 from loglens.session import written
 
@@ -295,12 +295,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
     groups = connected_components(meeting).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
     firsts = measured.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"))
     members = written(firsts.join(groups, "set_id"), "sketch-groups")
-    tiles = members.groupBy("grp").agg(F.ceil(F.sum(F.col("n") * 8) / TILE_BYTES).cast("int").alias("tiles"))
-    tiled = members.join(tiles, "grp").withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
-    texts = docs.join(tiled.select(F.col("first").alias("doc_id"), "grp", "tiles", "tile"), "doc_id")
-    paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "grp", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "text"
-    )
+    # Members grow with the corpus, so this join shuffles at any size.
+    texts = docs.join(members.select(F.col("first").alias("doc_id"), "set_id", "grp", "n").hint("merge"), "doc_id")
+    paired = in_tiles(texts, "grp", "set_id", F.col("n") * 8, TILE_BYTES).select("grp", "low", "high", "tile", "text")
     links = paired.groupBy("grp", "low", "high").applyInArrow(_compared(shingle_words, threshold), "a long, b long")
     components = connected_components(written(links, "similar-links")).select(F.col("node").alias("set_id"), "component")
     labelled = firsts.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
