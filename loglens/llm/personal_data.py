@@ -23,7 +23,6 @@ from loglens.session import written
 
 KINDS = ("email", "ip", "card", "phone")
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -33,8 +32,8 @@ _DIGIT = re.compile(r"[0-9]")
 
 # Looser forms, each with the kind that it may be.
 _LOOSE = (
-    ("email", re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]+)+")),
-    ("phone", re.compile(r"(?<![0-9+.])(?:00[1-9]|\(0?[0-9]{2,4}\)|0[0-9]{1,4})[ ./()-]*[0-9][0-9 ./()-]{4,}[0-9](?![0-9])")),
+    ("email", re.compile(r"[A-Za-z0-9._%+-]+(?: ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[A-Za-z0-9-]+)+| at [A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+)")),
+    ("phone", re.compile(r"(?<![0-9A-Za-z+.=])(?:00[1-9]|\(0?[0-9]{2,4}\)|0[0-9]{1,4})[ ./()-]*[0-9][0-9 ./()-]{4,}[0-9](?![0-9A-Za-z])")),
 )
 
 # Words that announce personal data, by kind, and words that announce other numbers.
@@ -49,8 +48,6 @@ DOMAINS = ("gmail", "yahoo", "hotmail", "outlook", "icloud", "gmx", "web", "prot
 PREFIXES = ("001", "0033", "0034", "0044", "0049", "01", "02", "03", "04", "05", "06", "07", "08", "09")
 
 LABELERS = ("format", "cue", "other cue", "known name", "length", "spacing")
-MODEL_CANDIDATES = 200_000
-"""Candidates are weighed as counts of vote patterns, so any number of them fits; this bounds the patterns that reach the driver."""
 
 
 def passes_luhn(digits: str) -> bool:
@@ -204,5 +201,8 @@ def run_find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(column):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -3,7 +3,7 @@
 A rule is a regular expression over a URL's host and path. Trying every rule on
 every URL would cost their product. Each rule is instead indexed by one literal
 token that every match must hold: the one that the fewest URLs have. A URL
-fetches the rules indexed under its own tokens with a join, and only those run.
+fetches the rules indexed under its own tokens, and only those run.
 """
 
 from __future__ import annotations
@@ -83,7 +83,6 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], default: str = "all
     empty or null url matches none. Columns of ``pages`` with the new names are
     replaced.
     """
-    spark = pages.sparkSession
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col("url"))
     parts = pages.select(*names, host.alias("host"), path.alias("path"))
@@ -91,16 +90,18 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], default: str = "all
     # The counts have a row for each token of a rule at most.
     tokens = F.explode(F.array_intersect(tokens_of(F.col("host"), F.col("path")), F.array(*map(F.lit, wanted)))).alias("token")
     counts = {r["token"]: r["count"] for r in parts.select(tokens).groupBy("token").count().collect()}
-    index = spark.createDataFrame(_indexed(rules, counts), "token string, name string, verdict string, pattern string, rank int")
-    index = index.groupBy("token").agg(F.collect_list(F.struct("rank", "name", "verdict", "pattern")).alias("rules"))
-    # A map from token to its rules: as large as the rule list, whatever the number of URLs.
-    lookup = F.broadcast(index.agg(F.map_from_entries(F.collect_list(F.struct("token", "rules"))).alias("__index")))
-    keys = F.array_intersect(tokens_of(F.col("host"), F.col("path")), F.map_keys("__index"))
-    candidates = F.flatten(F.transform(keys, lambda t: F.element_at("__index", t)))
+    index: dict[str, list[Column]] = {}
+    for token, name, verdict, pattern, rank in _indexed(rules, counts):
+        fields = {"rank": rank, "name": name, "verdict": verdict, "pattern": pattern}
+        index.setdefault(token, []).append(F.struct(*(F.lit(v).alias(k) for k, v in fields.items())))
+    # Spark folds the index into one constant of the plan, as large as the rule list whatever the number of URLs.
+    lookup = F.create_map(*(x for token, held in index.items() for x in (F.lit(token), F.array(*held))))
+    keys = F.array_intersect(tokens_of(F.col("host"), F.col("path")), F.array(*map(F.lit, index)))
+    candidates = F.flatten(F.transform(keys, lambda t: F.element_at(lookup, t)))
     whole = F.concat("host", "path")
     fitting = F.filter(candidates, lambda r: F.regexp_like(whole, r["pattern"]))
     best = F.array_min(F.transform(fitting, lambda r: F.struct((-r["rank"]).alias("order"), r["name"].alias("name"), r["verdict"].alias("verdict"))))
-    judged = parts.join(lookup, how="left").withColumn("__best", best)
+    judged = parts.withColumn("__best", best)
     return judged.select(*names, "host", "path", F.col("__best.name").alias("rule"), F.coalesce("__best.verdict", F.lit(default)).alias("verdict"))
 
 
