@@ -131,7 +131,7 @@ class SpanClassifier:
 
     def accepts(self, votes: tuple[int, ...]) -> bool:
         """Whether a candidate with these votes is personal data."""
-        return float(_features(np.array([votes])) @ self.weights) > 0
+        return bool((_features(np.array([votes])) @ self.weights)[0] > 0)
 
 
 def _features(votes: np.ndarray) -> np.ndarray:
