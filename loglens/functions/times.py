@@ -18,7 +18,7 @@ def ts14_to_timestamp(text: Column | str) -> Column:
 def is_ts14(text: Column | str) -> Column:
     """True when the text is exactly 14 ASCII digits forming a valid time."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike(r"^[0-9]{14}$") & ts14_to_timestamp(text).isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]{14}\z") & ts14_to_timestamp(text).isNotNull(), F.lit(False))
 
 
 def ts14_to_epoch_seconds(text: Column | str) -> Column:

@@ -5,30 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast to every task.
-DEFAULT_DIMENSION_MAX_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_DIMENSION_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one cheap job on the dimension; beyond the bound the join
-    falls back to a shuffle join, where adaptive execution can still switch
-    to a broadcast from measured sizes or split skewed partitions.
-    """
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def keep_keys(df: DataFrame, key: str, allowed, max_broadcast_rows: int | None = DEFAULT_DIMENSION_MAX_ROWS) -> DataFrame:
+def keep_keys(df: DataFrame, key: str, allowed) -> DataFrame:
     """Rows whose exact ``key`` value is on an allow-list.
 
     ``allowed`` is a Python collection (an ``IN`` filter that Spark can push
-    down) or a DataFrame with a column named ``key`` (a left semi join,
-    broadcast when the distinct allowed values are few enough).
+    down) or a DataFrame with a column named ``key``.  Spark chooses how to run
+    that join from the table's size in bytes.
     """
     if isinstance(allowed, DataFrame):
-        values = broadcast_if_small(allowed.select(key).distinct(), max_broadcast_rows)
-        return df.join(values, key, "left_semi")
+        return df.join(allowed.select(key).distinct(), key, "left_semi")
     return df.where(F.col(key).isin(list(allowed)))

@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.times import ts14_number_to_epoch_seconds
-from loglens.operators.joins import broadcast_if_small
 from loglens.operators.ranking import nest_ranked, top_k_per_group
 from loglens.session import scratch_path
-from loglens.sinks.files import read_layout, write_layout
+from loglens.sinks.files import read_written_layout, write_layout
 from loglens.sources.layouts import Parsed, cell_events, station_positions
 from loglens.sources.lines import read_table
 
@@ -121,7 +120,7 @@ def unbalanced_stays(ev: DataFrame) -> DataFrame:
 
 def locate(dwell: DataFrame, st: DataFrame) -> DataFrame:
     """Inner join with the station dimension: unknown stations drop, duplicate listings multiply."""
-    return dwell.join(broadcast_if_small(st), "station_id").select(
+    return dwell.join(st, "station_id").select(
         "mobile", "station_id", "dwell", "lon", "lat"
     )
 
@@ -178,7 +177,7 @@ def station_dwell_totals(ev: DataFrame, st: DataFrame) -> DataFrame:
     per_station = dwell_seconds(ev).groupBy("station_id").agg(
         F.sum("dwell").alias("seconds"), F.count(F.lit(1)).alias("subscribers")
     )
-    return per_station.join(broadcast_if_small(st), "station_id").select(
+    return per_station.join(st, "station_id").select(
         "station_id", "lon", "lat", "seconds", "subscribers"
     )
 
@@ -186,10 +185,10 @@ def station_dwell_totals(ev: DataFrame, st: DataFrame) -> DataFrame:
 def unknown_stations(ev: DataFrame, st: DataFrame) -> DataFrame:
     """``(station_id, events, subscribers)`` for logged stations missing from the dimension.
 
-    The anti join runs first, against the broadcast station ids, so only
+    The anti join runs first, against the distinct station ids, so only
     unknown stations' events are aggregated.
     """
-    known = broadcast_if_small(st.select("station_id").distinct())
+    known = st.select("station_id").distinct()
     unknown = ev.join(known, "station_id", "left_anti")
     per_pair = unknown.groupBy("station_id", "mobile").agg(F.count(F.lit(1)).alias("_n"))
     return per_pair.groupBy("station_id").agg(
@@ -210,7 +209,7 @@ def write_events_by_station(ev: DataFrame, path: str) -> DataFrame:
     """Write events with one folder per station; return the rows read back."""
     rows = ev.select("mobile", "ts14", "station_id", "event_type")
     write_layout(rows, path, "station_id")
-    back = read_layout(rows.sparkSession, path, EVENT_SCHEMA)
+    back = read_written_layout(rows.sparkSession, path, EVENT_SCHEMA, "station_id")
     return back.select("mobile", "ts14", "station_id", "event_type")
 
 
@@ -225,11 +224,15 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations(read_table(spark, data_dir, STATION_TABLE))
 
 
-def run_cell_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cell_log_parse(
+    spark: SparkSession, data_dir: str, rejects_path: str | None = None, on_error: str = "drop"
+) -> DataFrame:
     """Valid typed cell events ``(file, mobile, ts14, station_id, event_type)``; reads ``cell_log`` from
     ``data_dir``.
+
+    ``rejects_path`` gets the invalid lines; ``on_error="fail"`` fails on the first.
     """
-    return _events(spark, data_dir)
+    return cell_events(read_table(spark, data_dir, CELL_TABLE), on_error).keep_rejects(rejects_path)
 
 
 def run_station_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,14 @@ def top_scored(scored: DataFrame, n: int = 10) -> DataFrame:
 # --- entry points over a folder of input tables ------------------------------------------------
 
 
-def run_person_record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid typed people ``(id, name, age)``; reads ``person_lines`` from ``data_dir``."""
-    return people(read_table(spark, data_dir, PERSON_TABLE))
+def run_person_record_parse(
+    spark: SparkSession, data_dir: str, rejects_path: str | None = None, on_error: str = "drop"
+) -> DataFrame:
+    """Valid typed people ``(id, name, age)``; reads ``person_lines`` from ``data_dir``.
+
+    ``rejects_path`` gets the invalid lines; ``on_error="fail"`` fails on the first.
+    """
+    return person_records(read_table(spark, data_dir, PERSON_TABLE), on_error).keep_rejects(rejects_path)
 
 
 def run_age_filter(spark: SparkSession, data_dir: str, min_age: int = 20) -> DataFrame:

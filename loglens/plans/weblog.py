@@ -22,7 +22,7 @@ from loglens.operators.aggregates import count_by
 from loglens.operators.joins import keep_keys
 from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n
 from loglens.session import scratch_path
-from loglens.sinks.files import read_layout, write_layout
+from loglens.sinks.files import read_written_layout, write_layout
 from loglens.sources.layouts import Parsed, visit_records, visit_urls
 from loglens.sources.lines import read_table
 
@@ -59,11 +59,9 @@ def top_urls_per_host(lines: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("host", "url", "cnt", "rnk")
 
 
-def keep_hosts(
-    visits: DataFrame, hosts: Iterable[str] | DataFrame, max_broadcast_rows: int | None = 1_000_000
-) -> DataFrame:
+def keep_hosts(visits: DataFrame, hosts: Iterable[str] | DataFrame) -> DataFrame:
     """Rows whose exact, case-sensitive ``host`` is on the allow-list (a collection or a ``host`` table)."""
-    return keep_keys(visits, "host", hosts, max_broadcast_rows)
+    return keep_keys(visits, "host", hosts)
 
 
 def host_allow_list(lines: DataFrame, hosts: Iterable[str] | DataFrame) -> DataFrame:
@@ -126,15 +124,15 @@ def distinct_urls_per_host(lines: DataFrame) -> DataFrame:
     return count_by(url_visit_counts(lines), "host", "urls")
 
 
-def approx_distinct_urls_per_host(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """``(host, approx_urls)``: HyperLogLog++ estimate of distinct URLs per host.
+def approx_distinct_urls_per_host(lines: DataFrame, log2_registers: int = 13) -> DataFrame:
+    """``(host, approx_urls)``: HyperLogLog estimate of distinct URLs per host.
 
-    One shuffle of fixed-size sketches, whatever the number of URLs.  The
-    default ``relative_sd`` of 1% keeps estimates well within 5%.
+    One shuffle of sketches that start small and never exceed ``2**log2_registers``
+    bytes, whatever the number of URLs.  The default keeps errors near 1%.
     """
     visits = visit_urls(lines).withColumn("host", url_host_text("url"))
     per_host = visits.groupBy("host").agg(
-        F.approx_count_distinct("url", relative_sd).cast("double").alias("approx_urls"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", log2_registers)).cast("double").alias("approx_urls"),
         F.count(F.lit(1)).alias("_n"),
     )
     return per_host.where(F.when(F.col("_n") > 0, F.col("host") != "")).select("host", "approx_urls")
@@ -168,15 +166,15 @@ def write_top_urls_by_host(lines: DataFrame, path: str, k: int = 2) -> DataFrame
     """Write each host's top k URLs to its own folder, ordered by rank; return the rows read back."""
     ranked = top_urls_per_host(lines, k)
     write_layout(ranked, path, "host", order=[F.col("rnk")])
-    back = read_layout(ranked.sparkSession, path, RANKED_SCHEMA)
+    back = read_written_layout(ranked.sparkSession, path, RANKED_SCHEMA, "host")
     return back.select("host", "url", "cnt", "rnk")
 
 
 def write_visits_by_host(lines: DataFrame, path: str) -> DataFrame:
     """Write the parsed visit log with one folder per host; return the rows read back."""
-    visits = visit_records(lines).rows
+    visits = visit_records(lines, allow_empty_url=True).rows
     write_layout(visits, path, "host")
-    return read_layout(visits.sparkSession, path, VISIT_SCHEMA).select("ts14", "url", "host")
+    return read_written_layout(visits.sparkSession, path, VISIT_SCHEMA, "host").select("ts14", "url", "host")
 
 
 # --- entry points over a folder of input tables ------------------------------------------------
@@ -267,11 +265,14 @@ def run_hourly_visits_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_visits_per_host(_lines(spark, data_dir))
 
 
-def run_visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed visits ``(ts14, url, host)`` and the quarantined invalid lines; reads ``visit_log`` from
-    ``data_dir``.
+def run_visit_log_parse(
+    spark: SparkSession, data_dir: str, rejects_path: str | None = None, on_error: str = "drop"
+) -> DataFrame:
+    """Typed visits ``(ts14, url, host)``; reads ``visit_log`` from ``data_dir``.
+
+    ``rejects_path`` gets the invalid lines; ``on_error="fail"`` fails on the first.
     """
-    return parse_visits(_lines(spark, data_dir)).rows
+    return parse_visits(_lines(spark, data_dir), on_error).keep_rejects(rejects_path)
 
 
 def run_top_urls_by_host_layout(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 2) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writers: text tuples, key-partitioned Parquet layouts and JDBC appends."""
 
-from loglens.sinks.files import read_layout, read_tuples_text, write_layout, write_tuples_text
+from loglens.sinks.files import read_layout, read_tuples_text, read_written_layout, write_layout, write_tuples_text
 from loglens.sinks.jdbc import append_jdbc
 
-__all__ = ["append_jdbc", "read_layout", "read_tuples_text", "write_layout", "write_tuples_text"]
+__all__ = ["append_jdbc", "read_layout", "read_tuples_text", "read_written_layout", "write_layout", "write_tuples_text"]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_TUPLE_LINE = r"^\((.*),(-?[0-9]+)\)$"
+EMPTY_FOLDER = "(empty)"
+_TUPLE_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
 
 
 def write_tuples_text(df: DataFrame, key: str, value: str, path: str) -> None:
@@ -35,6 +36,11 @@ def read_tuples_text(spark: SparkSession, path: str, key: str = "word", value: s
     )
 
 
+def exact_key(key: str) -> str:
+    """The column of a layout's files that holds the key unchanged."""
+    return f"{key}_exact"
+
+
 def write_layout(
     df: DataFrame,
     path: str,
@@ -44,6 +50,9 @@ def write_layout(
 ) -> None:
     """Write Parquet partitioned by ``key``: one folder per key value, NULL in its own folder.
 
+    A folder name cannot hold an empty text, so such rows lie in ``EMPTY_FOLDER``.
+    The files keep every key as it was, in the column :func:`exact_key` names.
+
     ``order`` sorts rows inside each written file after the key.  Folder names
     escape special characters (brackets, colons, '/', non-ASCII stays UTF-8), and
     :func:`read_layout` restores the exact values.
@@ -51,7 +60,15 @@ def write_layout(
     balanced = df.hint("rebalance", key)
     if order:
         balanced = balanced.sortWithinPartitions(F.col(key), *order)
-    balanced.write.mode(mode).partitionBy(key).parquet(path)
+    kept = balanced.withColumn(exact_key(key), F.col(key))
+    named = kept.withColumn(key, F.when(F.col(key) == "", EMPTY_FOLDER).otherwise(F.col(key)))
+    named.write.mode(mode).partitionBy(key).parquet(path)
+
+
+def read_written_layout(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The rows given to :func:`write_layout`, with their exact keys; ``schema`` lists their columns."""
+    back = read_layout(spark, path, f"{schema}, {exact_key(key)} STRING")
+    return back.withColumn(key, F.col(exact_key(key))).drop(exact_key(key))
 
 
 def read_layout(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

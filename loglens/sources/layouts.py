@@ -22,8 +22,8 @@ from loglens.functions.urls import url_host
 
 ON_ERROR_CHOICES = ("drop", "fail")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_BOUND = r"^[0-9]{1,18}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_BOUND = r"^[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,12 @@ class Parsed:
     rows: DataFrame
     rejects: DataFrame
 
+    def keep_rejects(self, path: str | None) -> DataFrame:
+        """The valid rows, after the rejected lines were written to a new folder ``path``, if one is given."""
+        if path:
+            self.rejects.write.parquet(path)
+        return self.rows
+
 
 def _field(parts: Column, i: int) -> Column:
     """Zero-based field of a split line, NULL when the line is shorter."""
@@ -96,18 +102,18 @@ def visit_urls(lines: DataFrame) -> DataFrame:
     return lines.where(_has_fields(line, "\t", 2)).select(_nth(line, "\t", 1).alias("url"))
 
 
-def visit_records(lines: DataFrame, on_error: str = "drop") -> Parsed:
+def visit_records(lines: DataFrame, on_error: str = "drop", allow_empty_url: bool = False) -> Parsed:
     """Typed visits ``(ts14, url, host)``.
 
     A line is valid with at least two tab-separated fields, a time of exactly
-    14 digits and a non-empty URL; later fields are ignored.  ``host`` is NULL
+    14 digits and a non-empty URL, or any URL with ``allow_empty_url``; later fields are ignored.  ``host`` is NULL
     for URLs without a scheme or host.
     """
     line = F.col("line")
     reason = _reason(
         (~_has_fields(line, "\t", 2), "too_few_fields"),
-        (~_nth(line, "\t", 0).rlike(r"^[0-9]{14}$"), "bad_time"),
-        (_nth(line, "\t", 1) == "", "empty_url"),
+        (~_nth(line, "\t", 0).rlike(r"^[0-9]{14}\z"), "bad_time"),
+        ((_nth(line, "\t", 1) == "") & F.lit(not allow_empty_url), "empty_url"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
     url = _nth(line, "\t", 1)
@@ -184,13 +190,13 @@ def ip_rules(lines: DataFrame, on_error: str = "fail") -> Parsed:
     line = F.col("line")
     n_fields = len(IP_RULE_FIELDS)
     lo, hi = _nth(line, "|", 2), _nth(line, "|", 3)
-    # Up to 18 digits always fits a BIGINT, so the cast after the test is safe.
-    lo_ok, hi_ok = lo.rlike(_BOUND), hi.rlike(_BOUND)
+    lo_ok = lo.rlike(_BOUND) & lo.try_cast("bigint").isNotNull()
+    hi_ok = hi.rlike(_BOUND) & hi.try_cast("bigint").isNotNull()
     reason = _reason(
         (~_has_fields(line, "|", n_fields) | _has_fields(line, "|", n_fields + 1), "field_count"),
         (~F.coalesce(lo_ok, F.lit(False)), "bad_start_num"),
         (~F.coalesce(hi_ok, F.lit(False)), "bad_end_num"),
-        (lo.cast("bigint") > hi.cast("bigint"), "inverted_range"),
+        (lo.try_cast("bigint") > hi.try_cast("bigint"), "inverted_range"),
     )
     rows, rejects = _split(lines.select("line"), reason, on_error, [])
     parts = F.split(F.col("line"), r"\|", -1)

@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.operators.range_join import DEFAULT_BROADCAST_MAX_ROWS, bucketize, validate_ranges
+from loglens.operators.aggregates import count_by
+from loglens.operators.range_join import range_lookup, validate_ranges
 from loglens.plans.geoip import access, ip_numbers
+from loglens.session import written
 from loglens.streaming.commits import read_committed, write_once
 
 PROVINCE_COUNT_SCHEMA = "province STRING, cnt BIGINT"
 
 
-def _write_batch(rule_table: DataFrame, sink: str, bucket_bits: int):
+def _write_batch(rule_rows: DataFrame, sink: str, bucket_bits: int):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        points = ip_numbers(access(batch)).withColumn(
-            "_pbucket", F.coalesce(F.shiftright("ip_num", bucket_bits), F.lit(-1))
-        )
-        cond = (points["_pbucket"] == rule_table["_bucket"]) & points["ip_num"].between(
-            rule_table["start_num"], rule_table["end_num"]
-        )
-        located = points.join(rule_table, cond)
-        counts = located.groupBy("province").agg(F.count(F.lit(1)).alias("cnt"))
-        write_once(counts.coalesce(1), sink, epoch_id)
+        points = ip_numbers(access(batch))
+        located = range_lookup(points, "ip_num", rule_rows, "start_num", "end_num", bucket_bits=bucket_bits, validate=False)
+        write_once(count_by(located, "province"), sink, epoch_id)
 
     return write
 
@@ -35,20 +31,16 @@ def start_province_counts(
     checkpoint: str,
     trigger: dict | None = None,
     bucket_bits: int = 16,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Append each micro-batch's per-province visit counts to ``sink``, once per micro-batch.
 
-    The rules are validated once when the stream starts, bucketed and cached
-    for the life of the stream, and broadcast when their checked size allows.
+    The rules are validated once when the stream starts and written as typed
+    columns, so that no batch parses them again.
     A replayed micro-batch that has committed writes nothing again.
     """
-    rows = validate_ranges(rule_rows, "start_num", "end_num", bucket_bits)
-    table = bucketize(rule_rows.select("start_num", "end_num", "province"), "start_num", "end_num", bucket_bits)
-    table = table.cache()
-    if rows <= broadcast_max_rows:
-        table = F.broadcast(table)
-    writer = log_lines.writeStream.foreachBatch(_write_batch(table, sink, bucket_bits))
+    rule_rows = written(rule_rows.select("start_num", "end_num", "province"), "stream-rules")
+    validate_ranges(rule_rows, "start_num", "end_num", bucket_bits)
+    writer = log_lines.writeStream.foreachBatch(_write_batch(rule_rows, sink, bucket_bits))
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "5 seconds"}))
     return writer.start()
 

@@ -27,7 +27,7 @@ def _write_batch_counts(sink: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         tokens = batch.select(F.explode(split_words("line")).alias("word"))
         counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        write_once(counts.coalesce(1), sink, epoch_id)
+        write_once(counts.hint("rebalance"), sink, epoch_id)
 
     return write
 
