@@ -39,7 +39,7 @@ MAX_SKETCHES = 16
 FLUSH_KEYS = 2_000_000
 """A task sends on its block keys whenever it has gathered so many."""
 
-TILE_BYTES = 24_000_000
+TILE_BYTES = 8_000_000
 """A group's sets are compared in tiles of about this size, each pair of tiles in a task of its own."""
 
 
@@ -212,8 +212,13 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, thr
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, side, sets = ids[order], side[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    bits = int(min(8192, max(256, 2 ** math.ceil(math.log2(max(1, sizes[-1]))))))
-    sketches = _parities(sets, bits)
+    widths = np.clip(2 ** np.ceil(np.log2(2.0 * np.maximum(sizes, 1))), 128, 8192).astype(np.int64)
+    # Half of a sketch flipped by its other half is the sketch of half the width: small sets are compared in narrow ones.
+    sketches = {int(widths[-1]): _parities(sets, int(widths[-1]))}
+    while min(sketches) > 128:
+        wide = sketches[min(sketches)]
+        half = wide.shape[1] // 2
+        sketches[min(sketches) // 2] = wide[:, :half] ^ wide[:, half:]
     across = side.min() != side.max()
     label = np.arange(len(ids))
     factor = (1 - threshold) / (1 + threshold)
@@ -221,7 +226,8 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, thr
         low = int(np.searchsorted(sizes, threshold * sizes[i] - 1e-6))
         if low >= i:
             continue
-        differ = np.bitwise_count(sketches[low:i] ^ sketches[i]).sum(1, dtype=np.int64)
+        sketch = sketches[int(widths[i])]
+        differ = np.bitwise_count(sketch[low:i] ^ sketch[i]).sum(1, dtype=np.int64)
         near = differ <= factor * (sizes[low:i] + sizes[i]) + 1e-6
         near &= label[low:i] != label[i]
         if across:
