@@ -13,7 +13,10 @@ joined on. To lose no link by this, a band has some spare blocks, and
 a set with more such light blocks than that is sketched again with other
 positions until it has few enough.
 
-Sets that share a block meet in groups. There, a narrower parity sketch of each
+Sets that share a block meet in groups. In a large corpus, chance matches chain
+unlike sets to very large groups. Linked sets share a block in every sketch, so
+such groups are sketched again with other positions and fall apart without
+losing a link. Within a group, a narrower parity sketch of each
 set rules out most pairs, and the shingles themselves decide on the rest.
 Pairs that other links connect already are skipped, so a group of thousands of
 near copies yields a few thousand links.
@@ -42,6 +45,9 @@ FLUSH_KEYS = 2_000_000
 TILE_BYTES = 8_000_000
 """A group's sets are compared in tiles of about this size, each pair of tiles in a task of its own."""
 
+MOST_COPIES = 4
+"""Groups whose tiles are sent more often than this are split further before they are compared."""
+
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, hashes, row of each hash) of the distinct shingles of consecutive texts."""
@@ -129,8 +135,11 @@ def _grouped(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 _KEYS = "bucket int, keys binary, sets binary, a binary, b binary"
 
 
-def _sketched(size: int, threshold: float, buckets: int):
-    """Maps texts to their block keys, packed by bucket; sets of a task that share a key are linked at once."""
+def _sketched(size: int, threshold: float, buckets: int, turn: int):
+    """Maps (text, grp) to block keys, packed by bucket; sets of a task that share a key are linked at once.
+
+    Only sets of one group share keys. Each ``turn`` has positions of its own.
+    """
 
     def packed(keys, sets):
         keys, sets, a, b = _grouped(np.concatenate(keys), np.concatenate(sets))
@@ -152,8 +161,10 @@ def _sketched(size: int, threshold: float, buckets: int):
         keys, sets, gathered = [], [], 0
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            for _, rows, hashes, row in shingle_sets(batch.column(0), size):
+            groups = batch.column(1).to_numpy().astype(np.uint64)
+            for first, rows, hashes, row in shingle_sets(batch.column(0), size):
                 counts = np.bincount(row, minlength=rows)
+                group = groups[first : first + rows][counts > 0]
                 counts = counts[counts > 0]
                 if not len(counts):
                     continue
@@ -164,11 +175,12 @@ def _sketched(size: int, threshold: float, buckets: int):
                 new &= ~np.isin(ids, seen)
                 if not new.any():
                     continue
-                hashes, counts, ids = hashes[np.repeat(new, counts)], counts[new], ids[new]
+                hashes, counts, ids, group = hashes[np.repeat(new, counts)], counts[new], ids[new], group[new]
                 seen = np.append(seen, ids)
+                hashes = mix(hashes + np.uint64(turn << 48))
                 for band in (_bands(counts, threshold), _bands(counts, threshold) + 1):
                     key, owner = block_keys(hashes, counts, band, threshold)
-                    keys.append(key)
+                    keys.append(mix(key + group[owner]))
                     sets.append(ids[owner])
                     gathered += len(key)
                 if gathered >= FLUSH_KEYS:
@@ -280,6 +292,36 @@ def _measured(size: int):
     return run
 
 
+def _sketch_groups(texts: DataFrame, size: int, threshold: float, turn: int) -> DataFrame:
+    """(set_id, grp) of the sets of ``texts`` (text, grp) that blocks connect within their present group."""
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = texts.select("text", "grp").mapInArrow(_sketched(size, threshold, buckets, turn), _KEYS)
+    meeting = written(keys.repartition("bucket").mapInArrow(_meeting, "a long, b long").distinct(), "shared-blocks")
+    return connected_components(meeting).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
+
+
+def _bytes_held_and_sent(texts: DataFrame) -> tuple[float, float]:
+    """Bytes of all sets, and of their copies when each tile of a group meets every other."""
+    groups = texts.groupBy("grp").agg((F.sum("n") * 8.0).alias("held"))
+    return groups.select(F.sum("held"), F.sum(F.col("held") * F.ceil(F.col("held") / TILE_BYTES))).first()
+
+
+def _split_groups(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """``texts`` (set_id, grp, n, text) in smaller groups that still hold every link.
+
+    Groups are sketched again while their tiles would be sent more than
+    ``MOST_COPIES`` times on average and the last turn took away a fifth of that.
+    """
+    turn, before = 1, float("inf")
+    held, sent = _bytes_held_and_sent(texts)
+    while sent and sent > MOST_COPIES * held and sent < 0.8 * before:
+        groups = _sketch_groups(texts, size, threshold, turn)
+        texts = written(texts.drop("grp").join(groups.hint("merge"), "set_id"), "split-groups")
+        turn, before = turn + 1, sent
+        held, sent = _bytes_held_and_sent(texts)
+    return texts
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -292,18 +334,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
     same shingles; its component_id is null if no other row has them. Other
     columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     measured = written(docs.mapInArrow(_measured(shingle_words), "doc_id long, n_shingles long, set_id long"), "shingle-counts")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = docs.select("text").mapInArrow(_sketched(shingle_words, threshold, buckets), _KEYS)
-    meeting = written(keys.repartition("bucket").mapInArrow(_meeting, "a long, b long").distinct(), "shared-blocks")
-    groups = connected_components(meeting).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
+    groups = _sketch_groups(docs.select("text", F.lit(0).cast("long").alias("grp")), shingle_words, threshold, 0)
     firsts = measured.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"))
-    members = written(firsts.join(groups, "set_id"), "sketch-groups")
+    members = firsts.join(groups, "set_id").select(F.col("first").alias("doc_id"), "set_id", "grp", "n")
     # Members grow with the corpus, so this join shuffles at any size.
-    texts = docs.join(members.select(F.col("first").alias("doc_id"), "set_id", "grp", "n").hint("merge"), "doc_id")
-    paired = in_tiles(texts, "grp", "set_id", F.col("n") * 8, TILE_BYTES).select("grp", "low", "high", "tile", "text")
+    texts = written(docs.join(members.hint("merge"), "doc_id").select("set_id", "grp", "n", "text"), "grouped-texts")
+    paired = in_tiles(_split_groups(texts, shingle_words, threshold), "grp", "set_id", F.col("n") * 8, TILE_BYTES).select("grp", "low", "high", "tile", "text")
     links = paired.groupBy("grp", "low", "high").applyInArrow(_compared(shingle_words, threshold), "a long, b long")
     components = connected_components(written(links, "similar-links")).select(F.col("node").alias("set_id"), "component")
     labelled = firsts.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

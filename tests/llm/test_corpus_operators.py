@@ -81,6 +81,16 @@ def test_tiles_find_the_same_links(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == components_by_scan(texts, 5, 0.8)
 
 
+def test_split_groups_keep_every_link(spark, monkeypatch):
+    rng = random.Random(12)
+    shared = sentence(rng, 60)
+    texts = [f"{t} {shared}" for t in near_copies(rng, groups=8, copies=5)]
+    monkeypatch.setattr(parity_join, "TILE_BYTES", 2_000)
+    monkeypatch.setattr(parity_join, "MOST_COPIES", 0)
+    found = {r.doc_id: r.component_id for r in parity_join.similar_documents(corpus(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == components_by_scan(texts, 5, 0.8)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     groups = defaultdict(set)
