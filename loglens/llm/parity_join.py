@@ -45,7 +45,7 @@ FLUSH_KEYS = 2_000_000
 TILE_BYTES = 8_000_000
 """A group's sets are compared in tiles of about this size, each pair of tiles in a task of its own."""
 
-MOST_COPIES = 4
+MOST_COPIES = 6
 """Groups whose tiles are sent more often than this are split further before they are compared."""
 
 
