@@ -109,6 +109,29 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert out[1].startswith("own words one") and "FIRST" not in out[1]
 
 
+def test_similar_lines_of_any_length_are_found(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = []
+    for n in [3, 5, 10, 20, 50] * 40:
+        line = ["".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) for _ in range(n)]
+        texts.append(" ".join(line))
+        # A made-up copy with one word changed, or with single letters changed all over the line.
+        if rng.random() < 0.5:
+            at = rng.randrange(n)
+            line[at] = "".join(rng.choice(letters) for _ in line[at])
+            texts.append(" ".join(line))
+        else:
+            copy = list(texts[-1])
+            for at in rng.sample(range(len(copy)), max(1, len(copy) // 20)):
+                copy[at] = rng.choice(letters)
+            texts.append("".join(copy))
+    by_scan = {(b, a) for b in range(len(texts)) for a in range(b) if line_dedup.similar(texts[a], texts[b], 0.9)}
+    found = {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(corpus(spark, texts)).collect()}
+    assert len(by_scan) > 120 and found <= by_scan
+    assert len(found) >= 0.98 * len(by_scan)
+
+
 def test_edit_distance_matches_the_table():
     def by_table(a, b):
         row = list(range(len(b) + 1))
@@ -122,6 +145,9 @@ def test_edit_distance_matches_the_table():
     for _ in range(2000):
         a, b = ("".join(rng.choice("abé") for _ in range(rng.randint(0, 9))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == by_table(a, b)
+        assert line_dedup.fewest_edits(a, b) <= by_table(a, b)
+        limit = rng.randint(0, 5)
+        assert (line_dedup.edit_distance(a, b, limit) <= limit) == (by_table(a, b) <= limit)
 
 
 def test_packing_round_trip(spark):
