@@ -109,6 +109,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert out[1].startswith("own words one") and "FIRST" not in out[1]
 
 
+def test_lines_without_spaces_go_and_other_numbers_stay(spark):
+    own = ["今天的天气非常好我们去公园", "https://example.com/a/long/path?with=query", "วันนี้อากาศดีมาก"]
+    texts = ["\n".join(own), "\n".join([*own, "kept"]), "Total: 15 420\n10 20 30", "Total: 98 731\n77 81 95", "Total: 15 420"]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(corpus(spark, texts)).collect()}
+    assert out == {0: texts[0], 1: "kept", 2: texts[2], 3: texts[3], 4: ""}
+
+
 def test_similar_lines_of_any_length_are_found(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
