@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.textarrays import IS_SPACE, text_slices, words
+from loglens.llm.textarrays import IS_SPACE, Texts, text_slices
 from loglens.session import scratch_path
 
 BLOCK = 128
@@ -37,8 +37,12 @@ FILE_IDS = 1 << 24
 """A file is closed when it has this many ids, which take about 30 MB."""
 
 KNOWN_WORDS = 1 << 20
-"""Words whose ids a task remembers at most; beyond that it starts anew."""
+"""Words whose ids a Python worker remembers at most; beyond that it starts anew."""
 
+STEP_IDS = BLOCK << 13
+"""Ids packed or unpacked at a time, as the arrays for it take many times their size."""
+
+EXCEPTION = [("place", "u1"), ("value", "<u4")]
 HEADER = 128
 MAGIC = "token-blocks"
 
@@ -71,28 +75,36 @@ def _unpacked(packed: np.ndarray, width: int) -> np.ndarray:
     return out & np.uint32((1 << width) - 1)
 
 
-def encode_blocks(ids: np.ndarray) -> list[np.ndarray]:
-    """Six arrays for ids below 2**32: least id, width, first word and first exception of each block, words, exceptions.
-
-    An exception is its place in the block and the id less the block's least one.
-    The first words and exceptions have one number more than there are blocks.
-    """
-    blocks = -(-len(ids) // BLOCK)
-    rows = np.append(ids.astype(np.uint32), np.full(blocks * BLOCK - len(ids), ids[-1] if len(ids) else 0, np.uint32)).reshape(blocks, BLOCK)
-    least = rows.min(axis=1) if blocks else np.zeros(0, np.uint32)
+def _blocks(ids: np.ndarray) -> list[np.ndarray]:
+    """Least ids, widths, numbers of exceptions, packed words and exceptions of some ids."""
+    rows = np.append(ids, np.full(-len(ids) % BLOCK, ids[-1], np.uint32)).reshape(-1, BLOCK)
+    least = rows.min(axis=1)
     rest = rows - least[:, None]
     at = int(np.ceil(FITTING * BLOCK)) - 1
     width = np.ceil(np.log2(np.partition(rest, at, axis=1)[:, at].astype(np.float64) + 1)).astype(np.uint8)
-    word_start = np.append(0, np.cumsum(width.astype(np.int64) * (BLOCK // 32))).astype("<u4")
-    packed = np.zeros(int(word_start[-1]), "<u4")
-    beyond = (rest.astype(np.uint64) >> width[:, None].astype(np.uint64)) > 0
+    size = width.astype(np.int64) * (BLOCK // 32)
+    first, packed = np.cumsum(size) - size, np.zeros(int(size.sum()), "<u4")
+    beyond = rest > ((np.uint64(1) << width.astype(np.uint64)) - np.uint64(1))[:, None]
     for w in np.unique(width[width > 0]):
         own = np.flatnonzero(width == w)
         fitting = np.where(beyond[own], np.uint32(0), rest[own])
-        packed[word_start[own].astype(np.int64)[:, None] + np.arange(int(w) * (BLOCK // 32))] = _packed(fitting, int(w))
-    exceptions = np.zeros(int(beyond.sum()), [("place", "u1"), ("value", "<u4")])
+        packed[first[own][:, None] + np.arange(int(w) * (BLOCK // 32))] = _packed(fitting, int(w))
+    exceptions = np.zeros(int(beyond.sum()), EXCEPTION)
     exceptions["place"], exceptions["value"] = np.nonzero(beyond)[1], rest[beyond]
-    return [least.astype("<u4"), width, word_start, np.append(0, np.cumsum(beyond.sum(axis=1))).astype("<u4"), packed, exceptions]
+    return [least.astype("<u4"), width, beyond.sum(axis=1), packed, exceptions]
+
+
+def encode_blocks(ids: np.ndarray) -> list[np.ndarray]:
+    """Six arrays for ids below 2**32: least id, width, first word and first exception of each block, words, exceptions.
+
+    An exception is its place in the block and the id less the block's least one.
+    The first words and exceptions have one number more than there are blocks.
+    """
+    steps = [_blocks(ids[i : i + STEP_IDS].astype(np.uint32)) for i in range(0, len(ids), STEP_IDS)]
+    none = [np.zeros(0, kind) for kind in ("<u4", "u1", "i8", "<u4", EXCEPTION)]
+    least, width, exceptions, packed, beyond = (np.concatenate(x) for x in zip(none, *steps))
+    starts = [np.append(0, np.cumsum(x)).astype("<u4") for x in (width.astype(np.int64) * (BLOCK // 32), exceptions)]
+    return [least, width, *starts, packed, beyond]
 
 
 class TokenFile:
@@ -112,7 +124,7 @@ class TokenFile:
         self._least, self._width = section("<u4", blocks), section("u1", blocks)
         self._word_start, self._exception_start = section("<u4", blocks + 1), section("<u4", blocks + 1)
         self._words = section("<u4", int(self._word_start[-1]))
-        self._exceptions = section([("place", "u1"), ("value", "<u4")], int(self._exception_start[-1]))
+        self._exceptions = section(EXCEPTION, int(self._exception_start[-1]))
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to before ``stop``, counted over the whole file."""
@@ -136,8 +148,26 @@ def file_content(shard: int, part: int, doc_ids: list[int | None], lengths: list
     return b"".join([header.encode("ascii"), *(x.tobytes() for x in [*keys, starts, *encode_blocks(ids)])])
 
 
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[65:91] = IS_LETTER[97:123] = True
+IS_MARK = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
+
+
+def word_parts(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """All parts of texts between white space, also cut where a punctuation mark follows a letter, and their texts."""
+    kept = ~IS_SPACE[texts.data]
+    begins = kept.copy()
+    begins[1:] &= ~kept[:-1] | (IS_MARK[texts.data[1:]] & IS_LETTER[texts.data[:-1]])
+    edges = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+    begins[edges] = kept[edges]
+    data, start = np.ascontiguousarray(texts.data[kept]), np.flatnonzero(begins[kept])
+    offsets = pa.py_buffer(np.append(start, len(data)))
+    parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, offsets, pa.py_buffer(data)])
+    return parts, np.searchsorted(texts.offsets, np.flatnonzero(begins), "right") - 1
+
+
 class WordEncoder:
-    """Token ids of texts for tokenizers that drop white space: each distinct word is encoded once and looked up afterwards."""
+    """Token ids of texts, for which each distinct part between white space is encoded once and looked up afterwards."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -158,18 +188,15 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, number of ids of each text) for consecutive texts; a null counts as an empty text."""
         for _, texts in text_slices(column):
-            found = words(texts)
-            ends = np.append(0, np.cumsum(found.end - found.start))
-            data = np.ascontiguousarray(texts.data[~IS_SPACE[texts.data]])
-            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found.start), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            coded = spelled.dictionary_encode()
+            parts, text = word_parts(texts)
+            coded = parts.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
             if len(self._codes) + len(distinct) > KNOWN_WORDS:
                 self._forget()
             self._learn([w for w in distinct if w not in self._codes])
             own = np.array([self._codes[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
             count = self._count[own]
-            yield self._ids[spread(self._start[own], count)], np.bincount(found.text, count, len(texts)).astype(np.int64)
+            yield self._ids[spread(self._start[own], count)], np.bincount(text, count, len(texts)).astype(np.int64)
 
 
 class TextEncoder:
@@ -186,8 +213,10 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer, by_word: bool):
-    return (WordEncoder if by_word else TextEncoder)(Tokenizer.from_str(tokenizer.value))
+def _encoder(tokenizer: str, by_word: bool):
+    """Kept from task to task, with the words that it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return (WordEncoder if by_word else TextEncoder)(Tokenizer.from_str(tokenizer))
 
 
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
@@ -210,7 +239,7 @@ def _files(tokenizer, end_id: int, by_word: bool, file_ids: int):
 
         for batch in batches:
             names, at = batch.column(0).to_pylist(), 0
-            for own, counts in _encoder(tokenizer, by_word).encode(batch.column(1)):
+            for own, counts in _encoder(tokenizer.value, by_word).encode(batch.column(1)):
                 keys += names[at : at + len(counts)]
                 lengths += (counts + 1).tolist()
                 ids.append(_with_end(own, counts, end_id))
@@ -228,8 +257,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Write the token ids of every text, each followed by ``end_id``, to a new folder.
 
     ``tokenizer_file`` is read once by the driver. ``by_word`` is much faster, but
-    right only for tokenizers that drop white space and never join text across
-    it. Null texts count as empty. Documents are ordered by ``doc_id``, nulls
+    right only for tokenizers that drop white space and never join text across it
+    or across a letter and a following punctuation mark. Null texts count as empty. Documents are ordered by ``doc_id``, nulls
     first, and those with one ``doc_id`` by a hash of their text; rows that are
     equal in both are all written. An empty table gives no file with content.
     """
@@ -242,16 +271,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     files.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).text(path)
 
 
+def _checksums(file: TokenFile) -> list[int]:
+    out, starts = [], file.starts
+    while len(out) < len(starts) - 1:
+        first = len(out)
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + STEP_IDS, "right")) - 1)
+        ids, cuts = file.ids(int(starts[first]), int(starts[last])).astype("<u4"), (starts[first : last + 1] - starts[first]).tolist()
+        out += [zlib.crc32(ids[i:j]) for i, j in zip(cuts, cuts[1:])]
+    return out
+
+
 def _documents(batches):
     names = ["shard", "part", "doc_id", "start", "n_tokens", "ids_crc32"]
     for batch in batches:
         for content in batch.column(0):
             file = TokenFile(content.as_py())
-            count, ids = np.diff(file.starts), file.ids(0, int(file.starts[-1])).astype("<u4")
-            crc = [zlib.crc32(ids[i:j]) for i, j in zip(file.starts.tolist(), file.starts[1:].tolist())]
-            place = [pa.array(np.full(len(count), int(file.header[x])), pa.int32()) for x in ("shard", "part")]
+            place = [pa.array(np.full(len(file.doc_ids), int(file.header[x])), pa.int32()) for x in ("shard", "part")]
             doc_id = pa.array(file.doc_ids, pa.int64(), mask=file.known == 0)
-            yield pa.RecordBatch.from_arrays([*place, doc_id, pa.array(file.starts[:-1]), pa.array(count), pa.array(crc, pa.int64())], names)
+            columns = [doc_id, pa.array(file.starts[:-1]), pa.array(np.diff(file.starts)), pa.array(_checksums(file), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*place, *columns], names)
 
 
 def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
