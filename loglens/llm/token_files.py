@@ -36,7 +36,7 @@ FITTING = 0.9
 FILE_IDS = 1 << 24
 """A file is closed when it has this many ids, which take about 30 MB."""
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 3 << 18
 """Words whose ids a Python worker remembers at most; beyond that it starts anew."""
 
 STEP_IDS = BLOCK << 13
@@ -178,7 +178,9 @@ class WordEncoder:
         self._ids, self._start, self._count = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, new: list[bytes]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        found = []
+        for i in range(0, len(new), 5000):  # an encoding takes far more memory than its ids
+            found += [x.ids for x in self._tokenizer.encode_batch_fast([w.decode() for w in new[i : i + 5000]], add_special_tokens=False)]
         count = np.array([len(x) for x in found], np.int64)
         self._start = np.append(self._start, len(self._ids) + np.cumsum(count) - count)
         self._count = np.append(self._count, count)
