@@ -34,10 +34,10 @@ from loglens.session import written
 FILTER_BITS = 27
 """The filter has 2**FILTER_BITS bits, 16 MB; 15 at least."""
 
-STEP_KEYS = 1 << 22
+STEP_KEYS = 1 << 20
 """Hashes that a task sorts and counts at a time."""
 
-STEP_PHRASES = 1 << 20
+STEP_PHRASES = 1 << 18
 """Phrases that a task adds up at a time."""
 
 UNKNOWN = "und"

@@ -33,10 +33,10 @@ BLOCK = 128
 FITTING = 0.9
 """Part of a block's ids that its width must hold."""
 
-FILE_IDS = 1 << 24
-"""A file is closed when it has this many ids, which take about 30 MB."""
+FILE_IDS = 1 << 23
+"""A file is closed when it has this many ids, which take about 15 MB."""
 
-KNOWN_WORDS = 3 << 18
+KNOWN_WORDS = 1 << 20
 """Words whose ids a Python worker remembers at most; beyond that it starts anew."""
 
 STEP_IDS = BLOCK << 13
