@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import split_words
 from loglens.operators.aggregates import count_by
-from loglens.operators.ranking import top_n
+from loglens.operators.ranking import top_k_per_group, top_n
 from loglens.session import scratch_path
 from loglens.sinks.files import read_tuples_text, write_tuples_text
 from loglens.sources.lines import read_table
@@ -57,6 +57,24 @@ def top_words(lines: DataFrame, n: int = 20) -> DataFrame:
     return top_n(word_count(lines), [F.desc("cnt"), F.asc("word")], n).select("pos", "word", "cnt")
 
 
+def corpus_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(file, rnk, word, cnt, weight)``: the k words that best set each file apart from the others.
+
+    A word weighs its count in the file times ln(files / files with the word),
+    rounded to six decimals; equal weights go by word.  Words are runs of
+    characters other than the space.  A file without words has no rows but
+    counts as a file.
+    """
+    tokens = lines.select("file", F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
+    counts = count_by(tokens, ["file", "word"])
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    files = lines.select(F.count_distinct("file")).scalar()
+    weight = F.round(F.col("cnt") * F.log(files / F.col("_files")), 6)
+    weighed = counts.join(spread, "word").withColumn("weight", weight)
+    ranked = top_k_per_group(weighed, "file", [F.desc("weight"), F.asc("word")], k)
+    return ranked.select("file", "rnk", "word", "cnt", "weight")
+
+
 def write_word_count(lines: DataFrame, path: str) -> DataFrame:
     """Write ``(word,cnt)`` text lines to a new folder (fails if it exists); return them read back."""
     write_tuples_text(word_count(lines), "word", "cnt", path)
@@ -107,6 +125,11 @@ def run_top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return top_words(_lines(spark, data_dir), n)
 
 
+def run_corpus_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each file's k most telling words; reads ``corpus_lines`` from ``data_dir``."""
+    return corpus_keywords(_lines(spark, data_dir), k)
+
+
 def run_word_count_to_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(word,cnt)`` text lines to a new folder (fails if it exists); return them read back; reads
     ``corpus_lines`` from ``data_dir``.

@@ -11,11 +11,11 @@ import os
 
 import pytest
 
-from loglens.plans import geoip, mobility, people, weblog, words
+from loglens.plans import geoip, mobility, people, stays, visitors, weblog, words
 from loglens.plans.expected_sql import expected_sql
 from tests.helpers import bag, duckdb_bag
 
-MODULES = (weblog, mobility, geoip, people, words)
+MODULES = (weblog, mobility, stays, geoip, visitors, people, words)
 
 
 def _job(name):
