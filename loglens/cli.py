@@ -14,10 +14,11 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.plans import codes, geoip, mobility, people, weblog, words
+from loglens.plans import codes, geoip, mobility, people, stays, visitors, weblog, words
 from loglens.session import build_session
-from loglens.sources.jdbc import covering_predicates
+from loglens.sources.jdbc import remainder_predicates
 from loglens.sources.lines import read_text_lines
 
 
@@ -42,28 +43,31 @@ def _batch(job):
     return run
 
 
-def _splits(args) -> list[int]:
-    """Evenly spaced key split points between --lo and --hi for --partitions parallel reads."""
-    step = max(1, (args.hi - args.lo + 1) // max(1, args.partitions))
-    return list(range(args.lo + step, args.hi + 1, step))[: max(0, args.partitions - 1)]
+def _given(value: int | None, default: int) -> int:
+    return default if value is None else value
 
 
-def _hosts(args):
+def _hosts(spark, args):
+    """The allow-list: names from --hosts, or a table read from --hosts-from."""
+    if args.hosts_from:
+        return _lines(spark, args.hosts_from, args.input_format).select(F.col("line").alias("host"))
+    if args.hosts is None:
+        raise SystemExit("top-urls-for-listed-hosts needs --hosts or --hosts-from")
     return [h for h in args.hosts.split(",") if h]
 
 
 JOBS = {
     "top-urls-per-host": (
         ["visits"],
-        _batch(lambda s, a: weblog.top_urls_per_host(_lines(s, a.visits, a.input_format), a.k or 3)),
+        _batch(lambda s, a: weblog.top_urls_per_host(_lines(s, a.visits, a.input_format), _given(a.k, 3))),
     ),
     "top-urls-for-listed-hosts": (
-        ["visits", "hosts"],
-        _batch(lambda s, a: weblog.top_urls_for_listed_hosts(_lines(s, a.visits, a.input_format), _hosts(a), a.k or 3)),
+        ["visits"],
+        _batch(lambda s, a: weblog.top_urls_for_listed_hosts(_lines(s, a.visits, a.input_format), _hosts(s, a), _given(a.k, 3))),
     ),
     "top-urls-by-host-layout": (
         ["visits"],
-        lambda s, a: weblog.write_top_urls_by_host(_lines(s, a.visits, a.input_format), a.output, a.k or 2),
+        lambda s, a: weblog.write_top_urls_by_host(_lines(s, a.visits, a.input_format), a.output, _given(a.k, 2)),
     ),
     "visit-log-by-host-layout": (
         ["visits"],
@@ -72,7 +76,7 @@ JOBS = {
     "url-visit-counts": (["visits"], _batch(lambda s, a: weblog.url_visit_counts(_lines(s, a.visits, a.input_format)))),
     "top-dwell-stations": (
         ["cell_logs"],
-        _batch(lambda s, a: mobility.top_dwell_stations(mobility.events(_lines(s, a.cell_logs, a.input_format)), a.k or 2)),
+        _batch(lambda s, a: mobility.top_dwell_stations(mobility.events(_lines(s, a.cell_logs, a.input_format)), _given(a.k, 2))),
     ),
     "top-dwell-located": (
         ["cell_logs", "stations"],
@@ -80,10 +84,31 @@ JOBS = {
             lambda s, a: mobility.top_dwell_located(
                 mobility.events(_lines(s, a.cell_logs, a.input_format)),
                 mobility.stations(_lines(s, a.stations, a.input_format)),
-                a.k or 2,
+                _given(a.k, 2),
             )
         ),
     ),
+    "station-hourly-presence": (
+        ["cell_logs"],
+        _batch(lambda s, a: stays.station_hourly_presence(mobility.events(_lines(s, a.cell_logs, a.input_format)))),
+    ),
+    "home-work-stations": (
+        ["cell_logs", "stations"],
+        _batch(
+            lambda s, a: stays.home_work_stations(
+                mobility.events(_lines(s, a.cell_logs, a.input_format)),
+                mobility.stations(_lines(s, a.stations, a.input_format)),
+            )
+        ),
+    ),
+    "station-moves": (
+        ["cell_logs"],
+        _batch(lambda s, a: stays.station_moves(mobility.events(_lines(s, a.cell_logs, a.input_format)))),
+    ),
+    "visitor-sessions": (
+        ["access_log"],
+        _batch(lambda s, a: visitors.visitor_sessions(geoip.access(_lines(s, a.access_log, a.input_format)), _given(a.n, 30))),
+    ),
     "ip-geo-enrich": (
         ["access_log", "ip_rules"],
         _batch(
@@ -122,13 +147,13 @@ JOBS = {
     "code-table-to-files": (
         ["jdbc_url", "table", "key_sql"],
         lambda s, a: codes.copy_code_table(
-            s, a.jdbc_url, a.table, a.output, covering_predicates(a.key_sql, _splits(a)), _props(a)
+            s, a.jdbc_url, a.table, a.output, remainder_predicates(a.key_sql, a.partitions), _props(a)
         ),
     ),
     "people-multi-key-sort": (["scored"], _batch(lambda s, a: people.multi_key_sort(s.read.parquet(a.scored)))),
     "oldest-adults-sql": (
         ["people"],
-        _batch(lambda s, a: people.oldest_adults_sql(_lines(s, a.people, a.input_format), a.min_age, a.n or 2)),
+        _batch(lambda s, a: people.oldest_adults_sql(_lines(s, a.people, a.input_format), a.min_age, _given(a.n, 2))),
     ),
     "word-count": (["corpus"], _batch(lambda s, a: words.word_count(_lines(s, a.corpus, a.input_format)))),
     "word-count-to-text": (
@@ -165,6 +190,7 @@ def parser() -> argparse.ArgumentParser:
     for name in ("visits", "cell_logs", "stations", "access_log", "ip_rules", "scored", "people", "corpus"):
         p.add_argument("--" + name.replace("_", "-"), dest=name)
     p.add_argument("--hosts", help="comma-separated allow-list of hosts")
+    p.add_argument("--hosts-from", help="allow-list of hosts as lines of text files or of a table")
     p.add_argument("--k", type=int)
     p.add_argument("--n", type=int)
     p.add_argument("--min-age", type=int, default=20)

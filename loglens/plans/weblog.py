@@ -20,7 +20,7 @@ from loglens.functions.times import ts14_to_timestamp
 from loglens.functions.urls import has_host, url_host_text
 from loglens.operators.aggregates import count_by
 from loglens.operators.joins import keep_keys
-from loglens.operators.ranking import nest_ranked, top_k_per_group, top_n
+from loglens.operators.ranking import nest_ranked, top_k_clustered, top_k_per_group, top_n
 from loglens.session import scratch_path
 from loglens.sinks.files import read_written_layout, write_layout
 from loglens.sources.layouts import Parsed, visit_records, visit_urls
@@ -36,11 +36,6 @@ def _url_order():
     return [F.desc("cnt"), F.asc("url")]
 
 
-def _visit_hosts(lines: DataFrame) -> DataFrame:
-    """``(url, host)`` per visit line, only lines whose URL has a host."""
-    return visit_urls(lines).where(has_host("url")).withColumn("host", url_host_text("url"))
-
-
 def url_visit_counts(lines: DataFrame) -> DataFrame:
     """``(url, host, cnt)``: visits per distinct URL, for URLs with a host.
 
@@ -67,17 +62,16 @@ def keep_hosts(visits: DataFrame, hosts: Iterable[str] | DataFrame) -> DataFrame
 def host_allow_list(lines: DataFrame, hosts: Iterable[str] | DataFrame) -> DataFrame:
     """``(url, host, cnt)`` for URLs whose host is on the allow-list.
 
-    The filter runs on every visit before the aggregation, so only listed
-    hosts' URLs are shuffled.  A list is tested against the extracted host
-    text directly (an empty host is never listed), so the pattern runs once
-    per visit.
+    A list is tested against every visit before the aggregation, so only listed
+    hosts' URLs are shuffled; the test takes the extracted host text directly
+    (an empty host is never listed), so the pattern runs once per visit.  A table
+    of hosts is joined after it, with one row per URL instead of one per visit.
     """
     if isinstance(hosts, DataFrame):
-        visits = keep_hosts(_visit_hosts(lines), hosts)
-    else:
-        listed = [h for h in hosts if h]
-        host = url_host_text("url")
-        visits = visit_urls(lines).where(host.isin(listed)).withColumn("host", host)
+        return keep_hosts(url_visit_counts(lines), hosts).select("url", "host", "cnt")
+    listed = [h for h in hosts if h]
+    host = url_host_text("url")
+    visits = visit_urls(lines).where(host.isin(listed)).withColumn("host", host)
     return count_by(visits, ["url", "host"]).select("url", "host", "cnt")
 
 
@@ -164,8 +158,8 @@ def parse_visits(lines: DataFrame, on_error: str = "drop") -> Parsed:
 
 def write_top_urls_by_host(lines: DataFrame, path: str, k: int = 2) -> DataFrame:
     """Write each host's top k URLs to its own folder, ordered by rank; return the rows read back."""
-    ranked = top_urls_per_host(lines, k)
-    write_layout(ranked, path, "host", order=[F.col("rnk")])
+    ranked = top_k_clustered(url_visit_counts(lines), "host", _url_order(), k).select("host", "url", "cnt", "rnk")
+    write_layout(ranked, path, "host", clustered=True)
     back = read_written_layout(ranked.sparkSession, path, RANKED_SCHEMA, "host")
     return back.select("host", "url", "cnt", "rnk")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from loglens.cli import main
 
 
@@ -74,3 +76,14 @@ def test_stream_lines_once(spark, tmp_dir):
     main(["stream-lines", "--source", src, "--sink", sink, "--checkpoint", ckpt, "--once"])
     rows = [tuple(r) for r in read_captured_lines(spark, sink).collect()]
     assert rows == [(5, dt.datetime(2026, 3, 2, 10, 0, 5), " a  b ")]
+
+
+def test_hosts_from_a_file(spark, tmp_dir):
+    for name, lines in {"visits": ["20260302000933\thttp://a.example/x", "20260302000933\thttp://b.example/x"], "hosts": ["b.example", ""]}.items():
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    visits, hosts, out = (os.path.join(tmp_dir, x) for x in ("visits", "hosts", "listed"))
+    main(["top-urls-for-listed-hosts", "--visits", visits, "--hosts-from", hosts, "--output", out])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("b.example", "http://b.example/x", 1, 1)]
+    with pytest.raises(ValueError):
+        main(["top-urls-per-host", "--visits", visits, "--output", out, "--k", "0"])

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from loglens.plans import geoip, words
+from loglens.streaming import commits
 from loglens.streaming.intervals import (
     read_captured_lines,
     read_interval_word_counts,
@@ -138,6 +139,31 @@ def test_a_second_marker_for_an_epoch_does_not_double_count(spark, tmp_dir):
     rows.withColumns({"epoch": F.lit(0).cast("bigint"), "attempt": F.lit("zzz")}).write.mode("append").parquet(
         f"{sink}/data"
     )
-    spark.createDataFrame([("zzz",)], "attempt string").write.mode("append").json(f"{sink}/_commits/epoch=0")
+    spark.createDataFrame([("zzz",)], "attempt string").write.mode("append").json(f"{sink}/_commits/group=0/epoch=0")
     assert committed_attempt(spark, sink, 0) == min(first, "zzz")
     assert [tuple(r) for r in read_committed(spark, sink, "word STRING, cnt BIGINT").collect()] == [("a", 1, 0)]
+
+
+def test_readers_open_few_markers_of_many_batches(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(commits, "GROUP_EPOCHS", 3)
+    sink = f"{tmp_dir}/many"
+    rows = spark.createDataFrame([(1,)], "v int")
+    for epoch in range(8):
+        assert commits.write_once(rows, sink, epoch)
+    assert not commits.write_once(rows, sink, 4)
+    files = sorted(f.split(sink)[1].rsplit("/", 1)[0] for f in commits.commits(spark, sink).inputFiles())
+    assert files == ["/_commits/group=2/epoch=6", "/_commits/group=2/epoch=7", "/_summaries/group=1"]
+    assert sorted(r.epoch for r in commits.read_committed(spark, sink, "v int").collect()) == list(range(8))
+
+
+def test_an_unfinished_summary_is_made_up_for(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(commits, "GROUP_EPOCHS", 2)
+    sink = f"{tmp_dir}/unfinished"
+    rows = spark.createDataFrame([(1,)], "v int")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(commits, "_summarise", lambda *_: None)
+        assert commits.write_once(rows, sink, 0) and commits.write_once(rows, sink, 1)
+    assert sorted(r.epoch for r in commits.read_committed(spark, sink, "v int").collect()) == [0, 1]
+    assert not commits.write_once(rows, sink, 1)  # the batch runs again after a restart
+    assert [f.split(sink)[1].split("/")[1] for f in commits.commits(spark, sink).inputFiles()] == ["_summaries"]
+    assert sorted(r.epoch for r in commits.read_committed(spark, sink, "v int").collect()) == [0, 1]
