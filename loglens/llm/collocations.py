@@ -27,12 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.bitfilter import FILTER_BITS, BitFilter
 from loglens.llm.textarrays import TO_LOWER, Texts, mix, span_hashes, text_slices
 from loglens.operators.ranking import top_k_per_group
 from loglens.session import written
 
-FILTER_BITS = 27
-"""The filter has 2**FILTER_BITS bits, 16 MB; 15 at least."""
+KEY_BITS = 48
+"""Bits of a hash that are counted; equal ones of different words may let a rare word through the filter."""
+
+SHIFT = np.uint64(64 - KEY_BITS)
 
 STEP_KEYS = 1 << 20
 """Hashes that a task sorts and counts at a time."""
@@ -86,7 +89,7 @@ def _texts(batches):
 
 
 def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(keys), return_counts=True)
+    found, n = np.unique(np.concatenate(keys) >> SHIFT, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
@@ -103,30 +106,14 @@ def _keys(batches):
         yield _counted(held)
 
 
-class BitFilter:
-    """Which hashes may be frequent. A hash is looked up by its highest bits."""
-
-    def __init__(self, counts: DataFrame, min_count: int, size: int = FILTER_BITS):
-        frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        place = frequent.select(F.shiftrightunsigned("key", 64 - size).alias("place"))
-        blocks = place.groupBy(F.shiftright("place", 15).alias("block")).agg(F.bitmap_construct_agg(F.expr("place & 32767")).alias("bits"))
-        self.size, self.bits = size, np.zeros(1 << size - 3, np.uint8)
-        for block, bits in blocks.toLocalIterator():
-            self.bits[block << 12 : block + 1 << 12] = np.frombuffer(bits, np.uint8)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        place = (keys >> np.uint64(64 - self.size)).astype(np.int64)
-        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _automaton(words: Words, codes: np.ndarray, names: np.ndarray, frequent: BitFilter, longest: int) -> list[pa.Table]:
     """(lang, phrase, n): from each word, the longest run of up to ``longest`` words that may all be frequent, counted.
 
     The runs are followed word by word, all at once. Words that are rare count for the empty phrase.
     """
-    kept, lang = frequent(words.key), codes[words.text]
+    kept, lang = frequent(words.key >> SHIFT), codes[words.text]
     linked = words.joined & kept[:-1] & kept[1:]
-    linked[linked] = frequent(words.pair[linked])
+    linked[linked] = frequent(words.pair[linked] >> SHIFT)
     run = kept.astype(np.int64)
     for _ in range(longest - 1):
         run[:-1] = np.where(linked, np.minimum(run[1:] + 1, longest), run[:-1])
@@ -231,8 +218,9 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, filte
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"))
-    frequent = BitFilter(texts.mapInArrow(_keys, "key long, n long"), min_count, filter_bits)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
+    keys = texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    keys = keys.where(F.col("n") >= min_count).select("key")
+    frequent = docs.sparkSession.sparkContext.broadcast(BitFilter(keys, KEY_BITS, filter_bits))
     schema = "lang string, phrase binary, n long"
     shards = written(texts.mapInArrow(_phrases(frequent, longest), schema), "shard-phrases")
     ranges = shards.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
