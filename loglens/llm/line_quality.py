@@ -196,18 +196,22 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     return calibrated(field, _log_odds(field.marginals(features, text)[0], text, length, len(rows)), good)
 
 
-def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with a score from 0 to 1, higher for better texts. A null text counts as empty."""
+def score_documents(docs: DataFrame, field: LineField, column: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1, higher for better texts. A null text counts as empty.
+
+    The score is in ``column``; a column of that name in ``docs`` is replaced.
+    """
+    docs = docs.drop(column)
     names = docs.columns
 
     def run(batches):
         for batch in batches:
             parts = [document_scores(texts, field) for _, texts in text_slices(batch.column(len(names)))]
             if parts:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(parts))], [*names, "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(parts))], [*names, column])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.select("*", F.col("text").cast("string").alias("__text")).mapInArrow(run, f"{schema}, score double")
+    return docs.select("*", F.col("text").cast("string").alias("__text")).mapInArrow(run, f"{schema}, `{column}` double")
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:

@@ -30,6 +30,9 @@ from loglens.session import written
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-level vocabulary splits a text before it merges bytes."""
 
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+"""Names that stand for one token of their own where they occur in a text."""
+
 SHARD_PIECES = 2_000_000
 """Pieces packed together. Each shard leaves one sequence partly filled at most."""
 
@@ -42,7 +45,7 @@ def vocabulary_ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def _encoding(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks.value), special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks.value), special_tokens=SPECIAL_TOKENS)
 
 
 def _cut(ranks, end_id: int, capacity: int):
@@ -53,7 +56,7 @@ def _cut(ranks, end_id: int, capacity: int):
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end_id)
                 data = np.array(ids, "<u4")
                 at = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
@@ -75,7 +78,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     ``vocabulary`` is a file of ranked byte tokens, read once by the driver. A
     text's ids are followed by ``end_id``; a null text has only that id. More
     than ``capacity`` ids are cut into pieces of that length, of which the first
-    may be shorter. Names of special tokens in a text are ordinary text.
+    may be shorter. Names of special tokens in a text become these tokens.
     ``ids_crc32`` is taken over the ids as little-endian 32-bit numbers.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary_ranks(vocabulary))

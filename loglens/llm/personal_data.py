@@ -75,7 +75,7 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     if not _DIGIT.search(text):
         return spans
     if "." in text:
-        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 13:
             digits = match[0].replace(" ", "").replace("-", "")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,8 +164,10 @@ def test_packing_round_trip(spark):
     texts = [sentence(rng, rng.choice([1, 5, 60, 300, 900])) for _ in range(120)] + [None, "", "a <|endoftext|> b"]
     found = packing.pack_documents(corpus(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    lengths = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+    assert 50256 in ids[len(texts) - 1]
+    assert all(r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes()) for r in found)
+    lengths = {i: len(x) for i, x in ids.items()}
     assert Counter({i: sum(r.length for r in found if r.doc_id == i) for i in lengths}) == Counter(lengths)
     filled = defaultdict(list)
     for row in found:
@@ -261,6 +264,11 @@ def test_certain_spans_match_the_patterns():
     assert personal_data.certain_spans("4111 1111 1111 1111, 10.0.0.256 +49 (30) 1234567") == [(2, 0, 19), (3, 32, 48)]
 
 
+def test_long_runs_of_zeros_are_an_address():
+    address = "0" * 5000 + "1.2.3.4"
+    assert personal_data.certain_spans(address) == [(1, 0, len(address))]
+
+
 def test_announced_numbers_are_found(spark):
     texts = ["Please call my phone 030 1234 5678 today"] * 5 + ["token 0123456789abcdef", "mail bob (at) example (dot) com now"]
     found = {r.doc_id: r for r in personal_data.find_personal_data(corpus(spark, texts)).collect()}
@@ -294,7 +302,7 @@ def test_odd_rows_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(3, 1), (4, 0), (5, None)], "doc_id long, quality int")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     jobs = {
-        "quality": lambda d: line_quality.score_documents(d.drop("score"), line_quality.train_quality(d, labels)),
+        "quality": lambda d: line_quality.score_documents(d, line_quality.train_quality(d, labels)),
         "prints": fingerprints.fingerprint_documents,
         "next": fingerprints.with_next_text,
         "mix": lambda d: mixing.copies_by_source(d, ["doc_id"]),
