@@ -25,7 +25,7 @@ LEAST_QUALITY = 0.3
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line field, trained on the labels, scores at least ``LEAST_QUALITY``."""
     field = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_documents(docs, field).where(f"score >= {LEAST_QUALITY}").select(docs.columns)
+    return score_documents(docs, field, "__quality").where(f"__quality >= {LEAST_QUALITY}").select(docs.columns)
 
 
 def drop_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
