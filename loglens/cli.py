@@ -105,6 +105,19 @@ JOBS = {
         ["cell_logs"],
         _batch(lambda s, a: stays.station_moves(mobility.events(_lines(s, a.cell_logs, a.input_format)))),
     ),
+    "impossible-moves": (
+        ["cell_logs", "stations"],
+        _batch(
+            lambda s, a: stays.impossible_moves(
+                mobility.events(_lines(s, a.cell_logs, a.input_format)),
+                mobility.stations(_lines(s, a.stations, a.input_format)),
+            )
+        ),
+    ),
+    "station-peak-load": (
+        ["cell_logs"],
+        _batch(lambda s, a: stays.station_peak_load(mobility.events(_lines(s, a.cell_logs, a.input_format)))),
+    ),
     "visitor-sessions": (
         ["access_log"],
         _batch(lambda s, a: visitors.visitor_sessions(geoip.access(_lines(s, a.access_log, a.input_format)), _given(a.n, 30))),
@@ -117,6 +130,14 @@ JOBS = {
             )
         ),
     ),
+    "host-audience-report": (
+        ["access_log", "ip_rules"],
+        _batch(
+            lambda s, a: geoip.host_audience_report(
+                geoip.access(_lines(s, a.access_log, a.input_format)), geoip.rules(_lines(s, a.ip_rules, a.input_format))
+            )
+        ),
+    ),
     "visits-by-province": (
         ["access_log", "ip_rules"],
         _batch(

@@ -12,7 +12,7 @@ same depth belong together, as the events between them close each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.times import ts14_number_to_epoch_seconds
@@ -23,6 +23,8 @@ from loglens.sources.lines import read_table
 DAY_SECONDS = 86_400
 HOUR_SECONDS = 3_600
 DAY_STARTS, DAY_ENDS = 8 * HOUR_SECONDS, 20 * HOUR_SECONDS
+EARTH_RADIUS_KM = 6371
+DEGREES = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def stays(ev: DataFrame) -> DataFrame:
@@ -82,29 +84,97 @@ def home_work_stations(ev: DataFrame, st: DataFrame) -> DataFrame:
     )
 
 
-def station_moves(ev: DataFrame) -> DataFrame:
-    """``(from_station, to_station, moves, subscribers)``: attaches that follow an attach at another station.
+def neighbouring_attaches(ev: DataFrame) -> DataFrame:
+    """``(mobile, before, after)``: each attach with the one before it, as ``(ts14, station_id)``; ``before`` may be NULL.
 
     Attaches of one second go by station.  Neighbours within a day are compared
     in that day; the first attach of a day is compared with the last one before
     it, of which there is one a day, so a busy subscriber's events are spread
     over many tasks.
     """
+    event = F.struct("ts14", "station_id")
     attaches = ev.where(F.col("event_type") == "1").select("mobile", "ts14", "station_id").distinct()
     attaches = attaches.withColumn("day", F.expr("ts14 div 1000000"))
     within = Window.partitionBy("mobile", "day").orderBy("ts14", "station_id")
-    same_day = attaches.select("mobile", F.lag("station_id").over(within).alias("from_station"), F.col("station_id").alias("to_station"))
-    event = F.struct("ts14", "station_id")
+    same_day = attaches.select("mobile", F.lag(event).over(within).alias("before"), event.alias("after"))
     days = attaches.groupBy("mobile", "day").agg(F.min(event).alias("first"), F.max(event).alias("last"))
-    before = F.lag("last.station_id").over(Window.partitionBy("mobile").orderBy("day"))
-    next_day = days.select("mobile", before.alias("from_station"), F.col("first.station_id").alias("to_station"))
-    moves = same_day.unionByName(next_day).where("from_station <> to_station")
+    last = F.lag("last").over(Window.partitionBy("mobile").orderBy("day"))
+    return same_day.unionByName(days.select("mobile", last.alias("before"), F.col("first").alias("after")))
+
+
+def station_moves(ev: DataFrame) -> DataFrame:
+    """``(from_station, to_station, moves, subscribers)``: attaches that follow an attach at another station."""
+    stations_of = F.col("before.station_id").alias("from_station"), F.col("after.station_id").alias("to_station")
+    moves = neighbouring_attaches(ev).select("mobile", *stations_of).where("from_station <> to_station")
     per_mobile = moves.groupBy("from_station", "to_station", "mobile").agg(F.count(F.lit(1)).alias("n"))
     return per_mobile.groupBy("from_station", "to_station").agg(
         F.sum("n").alias("moves"), F.count(F.lit(1)).alias("subscribers")
     )
 
 
+def kilometres(a: Column, b: Column) -> Column:
+    """Great-circle distance of two positions with ``lon`` and ``lat`` in degrees, by the haversine formula."""
+    lat, lon = (F.sin(F.radians(b[c] - a[c]) / 2) for c in ("lat", "lon"))
+    chord = lat * lat + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * lon * lon
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def impossible_moves(ev: DataFrame, st: DataFrame, min_km: float = 20, max_km_per_hour: float = 1000) -> DataFrame:
+    """``(mobile, from_station, from_at, to_station, to_at, km)``: neighbouring attaches too far apart for their times.
+
+    Two attaches count when they are over ``min_km`` apart and would need over
+    ``max_km_per_hour``, which any distance within one second does.  Attaches at
+    stations without a position are passed over, and a station with several
+    positions is taken where it is nearest.
+    """
+    position = F.struct(*(F.when(F.trim(c).rlike(DEGREES), F.trim(c).try_cast("double")).alias(c) for c in ("lon", "lat")))
+    listed = st.select("station_id", position.alias("at")).where("at.lon is not null and at.lat is not null")
+    places = listed.groupBy("station_id").agg(F.collect_set("at").alias("places"))
+    pairs = neighbouring_attaches(ev.join(places, "station_id", "left_semi")).where("before.station_id <> after.station_id")
+    for side in ("before", "after"):
+        own = places.select(F.col("station_id").alias(f"{side}_id"), F.col("places").alias(f"{side}_places"))
+        pairs = pairs.join(own, F.col(f"{side}.station_id") == F.col(f"{side}_id"))
+    nearest = F.array_min(F.transform("before_places", lambda a: F.array_min(F.transform("after_places", lambda b: kilometres(a, b)))))
+    measured = pairs.withColumns({"km": nearest, "from_ts14": F.col("before.ts14"), "to_ts14": F.col("after.ts14")})
+    timed = measured.withColumns({"began": ts14_number_to_epoch_seconds("from_ts14"), "ended": ts14_number_to_epoch_seconds("to_ts14")})
+    too_fast = F.col("km") * HOUR_SECONDS > max_km_per_hour * (F.col("ended") - F.col("began"))
+    return timed.where((F.col("km") > min_km) & too_fast).select(
+        "mobile",
+        F.col("before.station_id").alias("from_station"),
+        F.timestamp_seconds("began").alias("from_at"),
+        F.col("after.station_id").alias("to_station"),
+        F.timestamp_seconds("ended").alias("to_at"),
+        "km",
+    )
+
+
+def station_peak_load(ev: DataFrame) -> DataFrame:
+    """``(station_id, subscribers, peak_at)``: the most subscribers at a station at one time, and the first second of it.
+
+    A subscriber is there from the second of an attach until before that of its
+    detach, and counts once however many of their stays overlap.  Arrivals and
+    departures are added up by second, then within each day and at last over
+    days, so that a busy station is spread over as many tasks as it has days.
+    """
+    ends = F.explode(F.array(F.struct(F.col("attached").alias("at"), F.lit(1).alias("n")), F.struct(F.col("detached").alias("at"), F.lit(-1).alias("n"))))
+    changes = stays(ev).select("mobile", "station_id", ends.alias("end")).groupBy("mobile", "station_id", "end.at").agg(F.sum("end.n").alias("n"))
+    own = Window.partitionBy("mobile", "station_id").orderBy("at")
+    # Stays open before and after each change tell whether the subscriber arrives or leaves.
+    opened = changes.withColumn("open", F.sum("n").over(own))
+    step = (F.col("open") > 0).cast("int") - (F.col("open") - F.col("n") > 0).cast("int")
+    steps = opened.select("station_id", "at", step.alias("step")).groupBy("station_id", "at").agg(F.sum("step").alias("step"))
+    steps = steps.withColumn("day", F.expr(f"at div {DAY_SECONDS}"))
+    load = F.sum("step").over(Window.partitionBy("station_id", "day").orderBy("at"))
+    peak = F.max(F.struct(F.col("load"), (-F.col("at")).alias("earliest"))).alias("peak")
+    days = steps.withColumn("load", load).groupBy("station_id", "day").agg(peak, F.sum("step").alias("step"))
+    before = F.sum("step").over(Window.partitionBy("station_id").orderBy("day")) - F.col("step")
+    total = F.struct((before + F.col("peak.load")).alias("load"), F.col("peak.earliest").alias("earliest"))
+    highest = days.select("station_id", total.alias("peak")).groupBy("station_id").agg(F.max("peak").alias("peak"))
+    return highest.where("peak.load > 0").select(
+        "station_id", F.col("peak.load").alias("subscribers"), F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_at")
+    )
+
+
 # --- entry points over a folder of input tables ------------------------------------------------
 
 
@@ -125,3 +195,13 @@ def run_home_work_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between stations; reads ``cell_log`` from ``data_dir``."""
     return station_moves(_events(spark, data_dir))
+
+
+def run_impossible_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attaches too far apart for their times; reads ``cell_log`` and ``stations`` from ``data_dir``."""
+    return impossible_moves(_events(spark, data_dir), stations(read_table(spark, data_dir, STATION_TABLE)))
+
+
+def run_station_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's highest number of subscribers at one time; reads ``cell_log`` from ``data_dir``."""
+    return station_peak_load(_events(spark, data_dir))

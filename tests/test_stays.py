@@ -109,3 +109,41 @@ def test_keywords_weigh_rare_words(spark):
     got = words.corpus_keywords(spark.createDataFrame(table, "file string, line string"), 2)
     rare, common = round(math.log(3), 6), round(2 * math.log(1.5), 6)
     assert rows(got) == [("a", 1, "y", 1, rare), ("a", 2, "é", 1, rare), ("b", 1, "y\tz", 1, rare), ("b", 2, "x", 2, common)]
+
+
+def test_impossible_moves_match_a_walk(spark):
+    rng = random.Random(4)
+    places = {"A": [(116.0, 40.0)], "B": [(116.3, 40.0), (121.5, 31.2)], "C": [(121.0, 31.0)], "D": [(-73.9, 40.7)]}
+    listed = [f"{s},{lon} ,{lat},6" for s, own in places.items() for lon, lat in own] + ["E,12,,6", "F,1e1,2,6", "A,116.0,40.0,6", ""]
+    lines = [(rng.choice("mn"), f"{DAY}{rng.randint(2, 4):02}{rng.randint(0, 23):02}{rng.choice(['0000', '3000'])}", rng.choice("ABCDEFG"), rng.choice("110")) for _ in range(200)]
+    lines += lines[:20]
+
+    def distance(a, b):
+        (lon1, lat1), (lon2, lat2) = (tuple(map(math.radians, x)) for x in (a, b))
+        cos = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lon1 - lon2)
+        return 6371 * math.acos(min(1, cos))
+
+    expected = {}
+    for mobile in "mn":
+        own = sorted({(ts, station) for m, ts, station, kind in lines if m == mobile and kind == "1" and station in places})
+        for (t1, a), (t2, b) in zip(own, own[1:]):
+            km = min(distance(x, y) for x in places[a] for y in places[b]) if a != b else 0
+            if km > 20 and km > 1000 * (seconds(t2) - seconds(t1)) / 3600:
+                expected[mobile, a, seconds(t1), b, seconds(t2)] = km
+    found = stays.impossible_moves(events(spark, *map(",".join, lines)), mobility.stations(lines_df(spark, listed)))
+    found = found.select("mobile", "from_station", F.unix_seconds("from_at"), "to_station", F.unix_seconds("to_at"), "km").collect()
+    assert len(found) == len(expected) > 20
+    assert {tuple(r)[:5]: pytest.approx(r.km, abs=1e-3) for r in found} == expected
+
+
+def test_peak_load_counts_each_subscriber_once(spark):
+    lines = [
+        # Two overlapping stays of one subscriber, another one over midnight, and a stay of no length.
+        f"m,{DAY}02230000,S,1", f"m,{DAY}02231000,S,1", f"m,{DAY}02232000,S,0", f"m,{DAY}03010000,S,0",
+        f"n,{DAY}02235959,S,1", f"n,{DAY}03020000,S,0", f"o,{DAY}03003000,S,1", f"o,{DAY}03003000,S,0",
+        # One leaves as the next arrives; an attach that never ends doesn't count.
+        f"m,{DAY}02100000,T,1", f"m,{DAY}02110000,T,0", f"n,{DAY}02110000,T,1", f"n,{DAY}02120000,T,0", f"o,{DAY}02100000,T,1",
+        f"o,{DAY}02100000,U,1", f"o,{DAY}02100000,U,0",
+    ]
+    got = stays.station_peak_load(events(spark, *lines)).select("station_id", "subscribers", F.unix_seconds("peak_at"))
+    assert rows(got) == [("S", 2, seconds(f"{DAY}02235959")), ("T", 1, seconds(f"{DAY}02100000"))]
