@@ -134,7 +134,10 @@ def test_similar_lines_of_any_length_are_found(spark):
             for at in rng.sample(range(len(copy)), max(1, len(copy) // 20)):
                 copy[at] = rng.choice(letters)
             texts.append("".join(copy))
-    by_scan = {(b, a) for b in range(len(texts)) for a in range(b) if line_dedup.similar(texts[a], texts[b], 0.9)}
+    spelling = line_dedup.Spelling(texts, 0.9)
+    later, earlier = np.tril_indices(len(texts), -1)
+    same = spelling.similar(later, earlier)
+    by_scan = set(zip(later[same].tolist(), earlier[same].tolist()))
     found = {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(corpus(spark, texts)).collect()}
     assert len(by_scan) > 120 and found <= by_scan
     assert len(found) >= 0.98 * len(by_scan)
@@ -153,10 +156,19 @@ def test_edit_distance_matches_the_table():
     for _ in range(2000):
         a, b = ("".join(rng.choice("abé") for _ in range(rng.randint(0, 9))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == by_table(a, b)
-        assert line_dedup.fewest_edits(a, b) <= by_table(a, b)
         limit = rng.randint(0, 5)
         assert (line_dedup.edit_distance(a, b, limit) <= limit) == (by_table(a, b) <= limit)
 
+    texts = []
+    for n in [0, 1, 9, 30, 70] * 60:  # each line and a copy with a few letters taken out, put in and changed
+        text = "".join(rng.choice("abcdé漢") for _ in range(n))
+        at = sorted(rng.randint(0, n) for _ in range(3))
+        texts += [text, text[: at[0]] + text[at[0] + 1 : at[1]] + rng.choice(["", "x", "xyz"]) + text[at[1] : at[2]] + "q" + text[at[2] + 1 :]]
+    for similarity in (0.7, 0.9):
+        found = line_dedup.Spelling(texts, similarity).similar(np.arange(0, len(texts), 2), np.arange(1, len(texts), 2))
+        wanted = [by_table(a, b) <= (1 - similarity) * max(len(a), len(b)) + 1e-9 for a, b in zip(texts[::2], texts[1::2])]
+        assert found.tolist() == wanted and any(wanted) and not all(wanted)
+
 
 def test_packing_round_trip(spark):
     rng = random.Random(5)
