@@ -143,6 +143,23 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert len(found) >= 0.98 * len(by_scan)
 
 
+def test_unlike_lines_are_told_apart_by_their_runs_and_similar_ones_never_are():
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefgé世"), 5)) for _ in range(400)]
+    texts = []  # made up: a line, the same with a few letters changed, and one of other words
+    for _ in range(200):
+        line = list(" ".join(rng.choice(words, 40)))
+        edited = list(line)
+        for i in rng.integers(0, len(line), 20):
+            edited[i] = "x"
+        texts += ["".join(line), "".join(edited), " ".join(rng.choice(words, 40))]
+    spelling = line_dedup.Spelling(texts, 0.9)
+    first, limit = np.arange(0, len(texts), 3), np.full(200, 20)
+    lines = spelling.letters, spelling.start, spelling.length
+    assert line_dedup.may_be_within(*lines, first, first + 1, limit).all()
+    assert not line_dedup.may_be_within(*lines, first, first + 2, limit).any()
+
+
 def test_edit_distance_matches_the_table():
     def by_table(a, b):
         row = list(range(len(b) + 1))
