@@ -63,6 +63,16 @@ def test_interval_split_over_micro_batches_adds_up(spark, tmp_dir):
     assert top == [(T0, "a", 3, 1), (T0, "", 1, 2)]
 
 
+def test_intervals_without_folders_share_files_and_restart(spark, tmp_dir):
+    src, sink, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt"
+    _write_file(spark, src, [(i, T0 + dt.timedelta(seconds=5 * i), "a b a") for i in range(40)])
+    for _ in range(2):
+        start_interval_word_counts(_stream(spark, src), sink, ckpt, trigger=ONCE, folders=False).awaitTermination()
+    starts = [T0 + dt.timedelta(seconds=5 * i) for i in range(40)]
+    assert _counts(spark, sink) == {(t, word): n for t in starts for word, n in (("a", 2), ("b", 1))}
+    assert len(spark.read.parquet(f"{sink}/data").inputFiles()) < 40
+
+
 def test_line_capture_is_exactly_once(spark, tmp_dir):
     src, sink, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt"
     _write_file(spark, src, [(0, T0, "x"), (1, T0 + dt.timedelta(seconds=6), "y")])
