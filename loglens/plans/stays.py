@@ -30,14 +30,17 @@ DEGREES = r"^-?[0-9]+(\.[0-9]+)?$"
 def stays(ev: DataFrame) -> DataFrame:
     """``(mobile, station_id, attached, detached)``: every paired stay, in seconds since the epoch."""
     attach = F.col("event_type") == "1"
-    once = ev.select("mobile", "station_id", "ts14", "event_type").distinct()
-    timed = once.select(
+    timed = ev.select(
         "mobile", "station_id", "event_type", ts14_number_to_epoch_seconds("ts14").alias("at"), F.when(attach, 1).otherwise(-1).alias("step")
     )
     order = [F.col("at"), F.desc("step"), F.col("event_type")]
-    running = Window.partitionBy("mobile", "station_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("mobile", "station_id").orderBy(*order)
+    running = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Repeated events lie side by side in this order, so no task needs a table of all events.
+    event = F.struct("at", "event_type")
+    once = timed.withColumn("repeats", F.lag(event).over(in_order).eqNullSafe(event)).where("not repeats")
     # A detach without an open attach takes the sum to a new minimum, from which the depth counts on.
-    summed = timed.withColumn("total", F.sum("step").over(running))
+    summed = once.withColumn("total", F.sum("step").over(running))
     lowest = F.least(F.lit(0), F.min("total").over(running))
     deep = summed.withColumn("depth", F.col("total") - lowest + F.when(F.col("step") == -1, 1).otherwise(0))
     same_depth = Window.partitionBy("mobile", "station_id", "depth").orderBy(*order)
@@ -50,12 +53,23 @@ def stays(ev: DataFrame) -> DataFrame:
 def station_hourly_presence(ev: DataFrame) -> DataFrame:
     """``(station_id, hour, subscribers)``: distinct subscribers with a stay in each UTC clock hour.
 
-    A stay counts in the hours of its attach and detach and all between.
+    A stay counts in the hours of its attach and detach and all between.  Only
+    the hours in which subscribers come and go are added up; the hours between
+    are filled in for each station at the end, so long stays cost no more than
+    short ones.
     """
-    first, last = (F.expr(f"{x} div {HOUR_SECONDS}") for x in ("attached", "detached"))
-    hours = stays(ev).select("station_id", "mobile", F.explode(F.sequence(first, last)).alias("hour"))
-    present = hours.distinct().groupBy("station_id", "hour").agg(F.count(F.lit(1)).alias("subscribers"))
-    return present.select("station_id", F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("hour"), "subscribers")
+    first, last = (F.expr(f"{x} div {HOUR_SECONDS}").alias(name) for x, name in (("attached", "first"), ("detached", "last")))
+    own = Window.partitionBy("mobile", "station_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # Hours that an earlier stay of the subscriber has covered don't count again.
+    begins = F.greatest("first", F.max("last").over(own) + 1)
+    covered = stays(ev).select("mobile", "station_id", first, last).withColumn("begins", begins).where("begins <= last")
+    ends = F.array(F.struct(F.col("begins").alias("hour"), F.lit(1).alias("n")), F.struct((F.col("last") + 1).alias("hour"), F.lit(-1).alias("n")))
+    changes = covered.select("station_id", F.explode(ends).alias("end")).groupBy("station_id", "end.hour").agg(F.sum("end.n").alias("n"))
+    by_hour = Window.partitionBy("station_id").orderBy("hour")
+    present = changes.select("station_id", "hour", F.sum("n").over(by_hour).alias("subscribers"), F.lead("hour").over(by_hour).alias("next"))
+    hours = F.explode(F.sequence("hour", F.col("next") - 1)).alias("hour")
+    filled = present.where("subscribers > 0").select("station_id", hours, "subscribers")
+    return filled.select("station_id", F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("hour"), "subscribers")
 
 
 def _daytime_until(at: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -65,6 +66,21 @@ def test_presence_covers_every_hour_of_nested_stays(spark):
     assert rows(got) == [("S", seconds(h), n) for h, n in hours]
 
 
+def test_presence_counts_a_subscriber_once_over_overlapping_and_neighbouring_stays(spark):
+    lines = [
+        f"m,{DAY}02080000,S,1", f"m,{DAY}02110000,S,0", f"m,{DAY}02113000,S,1", f"m,{DAY}02123000,S,0",
+        f"n,{DAY}02100000,S,1", f"n,{DAY}02100000,S,1", f"n,{DAY}02101000,S,0", f"n,{DAY}02150000,S,1", f"n,{DAY}02150000,S,0",
+    ]
+    got = stays.station_hourly_presence(events(spark, *lines)).select("station_id", F.hour("hour"), "subscribers")
+    assert rows(got) == [("S", 8, 1), ("S", 9, 1), ("S", 10, 2), ("S", 11, 1), ("S", 12, 1), ("S", 15, 1)]
+
+
+@pytest.mark.parametrize("job", [stays.station_hourly_presence])
+def test_no_task_holds_a_table_of_all_subscribers(spark, job):
+    plan = job(events(spark, f"m,{DAY}02080000,S,1"))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*mobile", plan), plan
+
+
 def test_home_and_work_of_stays_over_days(spark):
     st = mobility.stations(lines_df(spark, ["B,2,3,6", "B,1,9,6"]))
     lines = [f"m,{DAY}02070000,B,1", f"m,{DAY}04090000,B,0", f"m,{DAY}02080000,A,1", f"m,{DAY}02200000,A,0", f"m,{DAY}03080000,A,1", f"m,{DAY}03210000,A,0"]
