@@ -171,12 +171,13 @@ def station_peak_load(ev: DataFrame) -> DataFrame:
     days, so that a busy station is spread over as many tasks as it has days.
     """
     ends = F.explode(F.array(F.struct(F.col("attached").alias("at"), F.lit(1).alias("n")), F.struct(F.col("detached").alias("at"), F.lit(-1).alias("n"))))
-    changes = stays(ev).select("mobile", "station_id", ends.alias("end")).groupBy("mobile", "station_id", "end.at").agg(F.sum("end.n").alias("n"))
+    changes = stays(ev).select("mobile", "station_id", ends.alias("end")).select("mobile", "station_id", "end.at", "end.n")
     own = Window.partitionBy("mobile", "station_id").orderBy("at")
-    # Stays open before and after each change tell whether the subscriber arrives or leaves.
-    opened = changes.withColumn("open", F.sum("n").over(own))
-    step = (F.col("open") > 0).cast("int") - (F.col("open") - F.col("n") > 0).cast("int")
-    steps = opened.select("station_id", "at", step.alias("step")).groupBy("station_id", "at").agg(F.sum("step").alias("step"))
+    # Stays open before and after each second tell whether the subscriber arrives or leaves; its first change stands for all.
+    earlier = F.coalesce(F.sum("n").over(own.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    opened = changes.select("station_id", "at", F.sum("n").over(own).alias("open"), earlier.alias("before"), F.lag("at").over(own).alias("last"))
+    step = (F.col("open") > 0).cast("int") - (F.col("before") > 0).cast("int")
+    steps = opened.where("last is null or last < at").select("station_id", "at", step.alias("step")).where("step <> 0")
     steps = steps.withColumn("day", F.expr(f"at div {DAY_SECONDS}"))
     load = F.sum("step").over(Window.partitionBy("station_id", "day").orderBy("at"))
     peak = F.max(F.struct(F.col("load"), (-F.col("at")).alias("earliest"))).alias("peak")

@@ -75,7 +75,7 @@ def test_presence_counts_a_subscriber_once_over_overlapping_and_neighbouring_sta
     assert rows(got) == [("S", 8, 1), ("S", 9, 1), ("S", 10, 2), ("S", 11, 1), ("S", 12, 1), ("S", 15, 1)]
 
 
-@pytest.mark.parametrize("job", [stays.station_hourly_presence])
+@pytest.mark.parametrize("job", [stays.station_hourly_presence, stays.station_peak_load])
 def test_no_task_holds_a_table_of_all_subscribers(spark, job):
     plan = job(events(spark, f"m,{DAY}02080000,S,1"))._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*mobile", plan), plan
