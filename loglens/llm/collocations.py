@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.bitfilter import FILTER_BITS, BitFilter
-from loglens.llm.textarrays import TO_LOWER, Texts, mix, span_hashes, text_slices
+from loglens.llm.textarrays import TO_LOWER, Texts, mix, releasing, span_hashes, text_slices
 from loglens.operators.ranking import top_k_per_group
 from loglens.session import written
 
@@ -218,13 +218,13 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, filte
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"))
-    keys = texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    keys = texts.mapInArrow(releasing(_keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     keys = keys.where(F.col("n") >= min_count).select("key")
     frequent = docs.sparkSession.sparkContext.broadcast(BitFilter(keys, KEY_BITS, filter_bits))
     schema = "lang string, phrase binary, n long"
-    shards = written(texts.mapInArrow(_phrases(frequent, longest), schema), "shard-phrases")
+    shards = written(texts.mapInArrow(releasing(_phrases(frequent, longest)), schema), "shard-phrases")
     ranges = shards.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    sums = ranges.mapInArrow(_united(min_count), schema).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    sums = ranges.mapInArrow(releasing(_united(min_count)), schema).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return sums.where((F.col("n") >= min_count) | (F.length("phrase") == 0))
 
 
