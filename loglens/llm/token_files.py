@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm.textarrays import IS_SPACE, Texts, text_slices
+from loglens.llm.textarrays import IS_SPACE, Texts, release_memory, releasing, text_slices
 from loglens.session import scratch_path
 
 BLOCK = 128
@@ -237,7 +237,10 @@ def _files(tokenizer, end_id: int, by_word: bool, file_ids: int):
         keys, lengths, ids, held = [], [], [], 0
 
         def closed():
-            return pa.RecordBatch.from_arrays([pa.array([file_content(shard, part, keys, lengths, np.concatenate(ids))], pa.binary())], ["content"])
+            joined = np.concatenate(ids)
+            ids.clear()
+            release_memory()
+            return pa.RecordBatch.from_arrays([pa.array([file_content(shard, part, keys, lengths, joined)], pa.binary())], ["content"])
 
         for batch in batches:
             names, at = batch.column(0).to_pylist(), 0
@@ -268,7 +271,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    files = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_files(tokenizer, end_id, by_word, file_ids), "content binary")
+    files = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(releasing(_files(tokenizer, end_id, by_word, file_ids)), "content binary")
     # A text file takes the bytes of a string as they are; each file gets one row and ends with a line break after it.
     files.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).text(path)
 
@@ -306,7 +309,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     # One row a file, each with millions of ids.
     before = F.coalesce(F.sum("ids").over(Window.orderBy("shard", "part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = content.select(*fields).select("shard", "part", before.alias("before"))
-    documents = content.mapInArrow(_documents, "shard int, part int, doc_id long, start long, n_tokens long, ids_crc32 long")
+    documents = content.mapInArrow(releasing(_documents), "shard int, part int, doc_id long, start long, n_tokens long, ids_crc32 long")
     return documents.join(files, ["shard", "part"]).select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
