@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +30,9 @@ class BitFilter:
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         place = (hashes.astype(np.uint64) >> self.shift).astype(np.int64)
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def __or__(self, other: BitFilter) -> BitFilter:
+        """A filter of the same size that takes what either takes."""
+        both = copy.copy(self)
+        both.bits = self.bits | other.bits
+        return both

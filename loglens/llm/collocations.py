@@ -6,9 +6,11 @@ put together by ranges of beginnings:
 
 1. A first pass counts hashes of single words and of neighbouring words. Frequent
    ones are marked in a bit filter of fixed size, which may let rare ones through
-   but stops no frequent one.
-2. A second pass turns each task's texts into an automaton of the runs of words
-   that pass the filter, and writes its sorted phrases with their weights.
+   but stops no frequent one. A second pass does the same for three words in a row,
+   where both pairs are frequent: most longer runs of frequent pairs are rare, and
+   there are more of them the more text there is.
+2. A third pass turns each task's texts into an automaton of the runs of words
+   that pass the filter, and writes its phrases with their weights.
 3. The phrases of all tasks are sorted into ranges. Each task goes through one
    range in order, adds equal phrases up and closes a state, with the sum of all
    that lies behind it, when the beginning it stands for is over. States open at
@@ -40,7 +42,7 @@ SHIFT = np.uint64(64 - KEY_BITS)
 STEP_KEYS = 1 << 20
 """Hashes that a task sorts and counts at a time."""
 
-STEP_PHRASES = 1 << 18
+STEP_PHRASES = 1 << 19
 """Phrases that a task adds up at a time."""
 
 UNKNOWN = "und"
@@ -50,11 +52,14 @@ IS_OUTSIDE = IS_BREAK | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 
 
 class Words:
-    """All words of some texts. ``key`` hashes word and language, ``pair`` a word and the next one, where ``joined``."""
+    """All words of some texts. ``key`` hashes word and language, ``pair`` a word and the next one, where ``joined``.
+
+    ``triple`` hashes a word and the next two.
+    """
 
     def __init__(self, texts: Texts, lang: np.ndarray):
         self.data = TO_LOWER[texts.data]
-        inside, breaks = ~IS_OUTSIDE[self.data], np.cumsum(IS_BREAK[self.data])
+        inside, breaks = ~IS_OUTSIDE[self.data], np.cumsum(IS_BREAK[self.data], dtype=np.int32)
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = texts.offsets[:-1][np.diff(texts.offsets) > 0]
@@ -66,6 +71,16 @@ class Words:
         self.joined = (np.diff(self.text) == 0) & (np.diff(breaks[self.start]) == 0)
         self.pair = mix(self.key[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.key[1:])
 
+    def triple(self, at: np.ndarray) -> np.ndarray:
+        return mix(self.pair[at] * np.uint64(0x9E3779B97F4A7C15) + self.key[at + 2])
+
+    def linked(self, frequent: BitFilter) -> tuple[np.ndarray, np.ndarray]:
+        """Which words may be frequent, and which of them may also be so together with the next one."""
+        kept = frequent(self.key >> SHIFT)
+        linked = self.joined & kept[:-1] & kept[1:]
+        linked[linked] = frequent(self.pair[linked] >> SHIFT)
+        return kept, linked
+
     def spelled(self, at: np.ndarray) -> pa.Array:
         """The words at these places, each with a space after it."""
         count = self.end[at] - self.start[at] + 1
@@ -93,12 +108,12 @@ def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _keys(batches):
-    """How often each hash of a word or of two neighbouring words occurs."""
+def _in_steps(hashes):
+    """How often each hash occurs in some arrays, a number of them at a time."""
     held, size = [], 0
-    for words, _, _ in _texts(batches):
-        held += [words.key, words.pair[words.joined]]
-        size += len(held[-1]) + len(held[-2])
+    for found in hashes:
+        held.append(found)
+        size += len(found)
         if size >= STEP_KEYS:
             yield _counted(held)
             held, size = [], 0
@@ -106,17 +121,35 @@ def _keys(batches):
         yield _counted(held)
 
 
+def _keys(batches):
+    """How often each hash of a word or of two neighbouring words occurs."""
+    return _in_steps(found for words, _, _ in _texts(batches) for found in (words.key, words.pair[words.joined]))
+
+
+def _triples(frequent):
+    """How often each hash of three words in a row occurs, where both pairs may be frequent."""
+
+    def run(batches):
+        for words, _, _ in _texts(batches):
+            _, linked = words.linked(frequent.value)
+            yield words.triple(np.flatnonzero(linked[:-1] & linked[1:]))
+
+    return lambda batches: _in_steps(run(batches))
+
+
 def _automaton(words: Words, codes: np.ndarray, names: np.ndarray, frequent: BitFilter, longest: int) -> list[pa.Table]:
-    """(lang, phrase, n): from each word, the longest run of up to ``longest`` words that may all be frequent, counted.
+    """(lang, phrase, n): from each word, the longest run of up to ``longest`` words that may be frequent, counted.
 
-    The runs are followed word by word, all at once. Words that are rare count for the empty phrase.
+    In such a run, all words, pairs and three words in a row pass the filter. The runs
+    are followed word by word, all at once. Words that are rare count for the empty phrase.
     """
-    kept, lang = frequent(words.key >> SHIFT), codes[words.text]
-    linked = words.joined & kept[:-1] & kept[1:]
-    linked[linked] = frequent(words.pair[linked] >> SHIFT)
+    (kept, linked), lang = words.linked(frequent), codes[words.text]
+    most = np.full(len(linked), min(longest, 2))
+    on = np.flatnonzero(linked[:-1] & linked[1:])
+    most[on[frequent(words.triple(on) >> SHIFT)]] = longest
     run = kept.astype(np.int64)
     for _ in range(longest - 1):
-        run[:-1] = np.where(linked, np.minimum(run[1:] + 1, longest), run[:-1])
+        run[:-1] = np.where(linked, np.minimum(run[1:] + 1, most), run[:-1])
     rare = np.bincount(lang[~kept], minlength=len(names))
     some = np.flatnonzero(rare)
     out = [(pa.array(names[some], pa.string()), pa.array([b""] * len(some), pa.large_binary()), rare[some])]
@@ -143,20 +176,25 @@ def _automaton(words: Words, codes: np.ndarray, names: np.ndarray, frequent: Bit
 
 
 def _phrases(frequent, longest: int):
+    """Adds the automata of a task's texts up; sums are only passed on early where the different phrases get too many."""
+
     def summed(tables):
         total = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-        phrase = total["phrase"].cast(pa.binary())
-        return pa.table([total["lang"], phrase, total["n_sum"]], ["lang", "phrase", "n"]).to_batches()
+        return pa.table([total["lang"], total["phrase"], total["n_sum"]], ["lang", "phrase", "n"])
+
+    def rows(total):
+        return total.set_column(1, "phrase", total["phrase"].cast(pa.binary())).to_batches()
 
     def run(batches):
         held = []
         for words, codes, names in _texts(batches):
             held += _automaton(words, codes, names, frequent.value, longest)
             if sum(map(len, held)) >= STEP_PHRASES:
-                yield from summed(held)
-                held = []
+                held = [summed(held)]
+                if len(held[0]) > STEP_PHRASES // 2:
+                    yield from rows(held.pop())
         if held:
-            yield from summed(held)
+            yield from rows(summed(held))
 
     return run
 
@@ -218,9 +256,15 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, filte
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"))
-    keys = texts.mapInArrow(releasing(_keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    keys = keys.where(F.col("n") >= min_count).select("key")
-    frequent = docs.sparkSession.sparkContext.broadcast(BitFilter(keys, KEY_BITS, filter_bits))
+
+    def passing(hashes) -> BitFilter:
+        keys = texts.mapInArrow(releasing(hashes), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return BitFilter(keys.where(F.col("n") >= min_count).select("key"), KEY_BITS, filter_bits)
+
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent = share(passing(_keys))
+    if longest > 2:
+        frequent = share(frequent.value | passing(_triples(frequent)))
     schema = "lang string, phrase binary, n long"
     shards = written(texts.mapInArrow(releasing(_phrases(frequent, longest)), schema), "shard-phrases")
     ranges = shards.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")

@@ -81,6 +81,16 @@ def test_a_small_filter_only_costs_time(spark):
     assert {(r.lang, tuple(bytes(r.phrase).decode().split(" ")[:-1])): r.n for r in counts.collect()} == wanted
 
 
+def test_long_runs_of_frequent_pairs_are_only_kept_if_frequent(spark, monkeypatch):
+    rng, kept = random.Random(4), []
+    rows = [("en", " ".join(rng.choices("abcdefghij", k=500)) + " k l m n") for _ in range(40)]
+    monkeypatch.setattr(module, "written", lambda df, label: kept.append(df.localCheckpoint()) or kept[-1])
+    counts = {tuple(bytes(r.phrase).decode().split(" ")[:-1]): r.n for r in module.phrase_counts(spark.createDataFrame(rows, SCHEMA), 40).collect()}
+    assert counts == {p: n for p, n in plain_counts(rows, 5)["en"].items() if n >= 40 or not p}
+    # Of the 20,000 runs of five letters, hardly any comes twice; all their pairs are frequent.
+    assert ("k", "l", "m", "n") in counts and kept[0].select("phrase").distinct().count() <= len(counts) < 200
+
+
 def test_tasks_add_up_in_steps(monkeypatch):
     monkeypatch.setattr(module, "STEP_KEYS", 300)
     monkeypatch.setattr(module, "STEP_PHRASES", 50)
