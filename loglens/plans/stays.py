station_moves: shuffle attaches once to find neighbouring ones

Symptom: The query wrote and read far more shuffle data than its input has, and parsed the cell log twice.
Evidence: Attaches were shuffled to drop repeated ones, then again by subscriber and day, while the first and last attach of each day came from a second scan with a shuffle of its own.
Fix: One shuffle by subscriber and day now serves both steps. Repeated attaches lie side by side in time order and are dropped there, and times that the job doesn't use are not shuffled.
Effect: at 1 GB of input CPU 424 -> 326 s, shuffle 1.56 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 285 -> 218 MB; at 6 GB of input CPU 1436 -> 925 s, shuffle 9.63 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.60 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 421 -> 330 s, shuffle 1.56 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -99,21 +99,26 @@ def home_work_stations(ev: DataFrame, st: DataFrame) -> DataFrame:
 
 
 def neighbouring_attaches(ev: DataFrame) -> DataFrame:
-    """``(mobile, before, after)``: each attach with the one before it, as ``(ts14, station_id)``; ``before`` may be NULL.
+    """``(mobile, before, after)``: each attach with the one before it, as ``(ts14, station_id)``.
 
-    Attaches of one second go by station.  Neighbours within a day are compared
-    in that day; the first attach of a day is compared with the last one before
-    it, of which there is one a day, so a busy subscriber's events are spread
-    over many tasks.
+    Attaches of one second go by station, and repeated ones count once.  Neighbours
+    within a day are compared in that day; the first attach of a day is compared
+    with the last one before it, of which there is one a day, so a busy subscriber's
+    events are spread over many tasks.  Both steps read the same shuffled attaches.
     """
     event = F.struct("ts14", "station_id")
-    attaches = ev.where(F.col("event_type") == "1").select("mobile", "ts14", "station_id").distinct()
-    attaches = attaches.withColumn("day", F.expr("ts14 div 1000000"))
+    attaches = ev.where(F.col("event_type") == "1").select("mobile", "ts14", "station_id", F.expr("ts14 div 1000000").alias("day"))
+    attaches = attaches.repartition("mobile", "day")
     within = Window.partitionBy("mobile", "day").orderBy("ts14", "station_id")
-    same_day = attaches.select("mobile", F.lag(event).over(within).alias("before"), event.alias("after"))
+    # Plain columns until the end: rows to sort stay short, and those that a job doesn't use are not shuffled.
+    same_day = attaches.withColumns({"last_ts14": F.lag("ts14").over(within), "last_station": F.lag("station_id").over(within)})
+    same_day = same_day.where("last_station <> station_id or last_ts14 < ts14")
     days = attaches.groupBy("mobile", "day").agg(F.min(event).alias("first"), F.max(event).alias("last"))
-    last = F.lag("last").over(Window.partitionBy("mobile").orderBy("day"))
-    return same_day.unionByName(days.select("mobile", last.alias("before"), F.col("first").alias("after")))
+    days = days.select("mobile", "day", "first.*", F.col("last.ts14").alias("last_ts14"), F.col("last.station_id").alias("last_station"))
+    in_turn = Window.partitionBy("mobile").orderBy("day")
+    next_day = days.withColumns({c: F.lag(c).over(in_turn) for c in ("last_ts14", "last_station")}).where("last_station is not null")
+    before = F.struct(F.col("last_ts14").alias("ts14"), F.col("last_station").alias("station_id"))
+    return same_day.unionByName(next_day).select("mobile", before.alias("before"), event.alias("after"))
 
 
 def station_moves(ev: DataFrame) -> DataFrame:

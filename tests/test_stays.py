@@ -97,6 +97,26 @@ def test_moves_go_on_over_days_and_ignore_order_and_repeats(spark):
     assert rows(stays.station_moves(events(spark, *reversed(lines + lines[:5])))) == want
 
 
+def test_neighbouring_attaches_match_a_walk(spark):
+    rng = random.Random(6)
+    lines = [(rng.choice(["m", "n", ""]), f"{DAY}{rng.randint(2, 5):02}{rng.randint(0, 23):02}0000", rng.choice(["A", "B", "C", ""]), rng.choice("110")) for _ in range(200)]
+    lines += lines[:30] + [("once", f"{DAY}02000000", "A", "1")] * 2
+    want = []
+    for mobile in {line[0] for line in lines}:
+        own = sorted({(int(ts), station) for m, ts, station, kind in lines if m == mobile and kind == "1"})
+        want += [(mobile, *pair) for pair in zip(own, own[1:])]
+    assert rows(stays.neighbouring_attaches(events(spark, *map(",".join, lines)))) == sorted(want)
+    assert rows(stays.neighbouring_attaches(events(spark))) == []
+
+
+def test_attaches_are_read_and_shuffled_once_to_find_neighbours(spark):
+    pairs = stays.neighbouring_attaches(events(spark, f"m,{DAY}02100000,A,1", f"m,{DAY}03100000,B,1"))
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One shuffle by subscriber and day, which is used twice, and one of the days' ends.
+    assert len(re.findall(r"[-:] Exchange", plan)) == 2 and "ReusedExchange" in plan, plan
+
+
 def test_a_gap_of_exactly_the_limit_stays_in_a_session(spark):
     stamps = [f"{DAY}02233000", f"{DAY}03000000", f"{DAY}03000000", f"{DAY}03003001", f"{DAY}03006100"]
     lines = [f"{s}{'9' * 9}|1.2.3.4|h|/|ua|" for s in stamps] + [f"{DAY}02233000|1.2.3|h|", f"{DAY}02233000|1.2.3.5|h|"]
