@@ -172,6 +172,16 @@ def test_impossible_moves_match_a_walk(spark):
     assert {tuple(r)[:5]: pytest.approx(r.km, abs=1e-3) for r in found} == expected
 
 
+def test_impossible_moves_shuffle_attaches_once_and_pass_over_unknown_stations(spark):
+    st = mobility.stations(lines_df(spark, ["A,116,40,6", "B,121,31,6", "D,,31,6"]))
+    # A comes just before midnight and B just after it, with repeated lines and stations without a position between.
+    lines = [f"m,{DAY}02235900,A,1", f"m,{DAY}02235930,D,1", f"m,{DAY}03000000,C,1", f"m,{DAY}03000100,B,1", f",{DAY}03000100,B,1"]
+    moves = stays.impossible_moves(events(spark, *lines, *lines), st).select("mobile", "from_station", "to_station")
+    assert rows(moves) == [("m", "A", "B")]
+    plan = moves._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"[-:] Exchange hashpartitioning\(mobile", plan)) == 2 and "ReusedExchange" in plan, plan
+
+
 def test_peak_load_counts_each_subscriber_once(spark):
     lines = [
         # Two overlapping stays of one subscriber, another one over midnight, and a stay of no length.
